@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ratio, season_start
 from touchline.operators.ranking import top_n, with_run_lengths
 
-HG, AG = F.col("home_club_goals"), F.col("away_club_goals")
+
+
+def hg() -> Column:
+    return F.col("home_club_goals")
+
+
+def ag() -> Column:
+    return F.col("away_club_goals")
 
 
 def scored_games(games: DataFrame) -> DataFrame:
     """Games with both goals known and two different clubs."""
-    return games.filter(HG.isNotNull() & AG.isNotNull() & (F.col("home_club_id") != F.col("away_club_id")))
+    return games.filter(hg().isNotNull() & ag().isNotNull() & (F.col("home_club_id") != F.col("away_club_id")))
 
 
 def sides(games: DataFrame, *keep: str) -> DataFrame:
@@ -35,8 +42,8 @@ def sides(games: DataFrame, *keep: str) -> DataFrame:
         )
 
     both = F.array(
-        side("home_club_id", "away_club_id", HG, AG, True),
-        side("away_club_id", "home_club_id", AG, HG, False),
+        side("home_club_id", "away_club_id", hg(), ag(), True),
+        side("away_club_id", "home_club_id", ag(), hg(), False),
     )
     return games.select(*keep, F.explode(both).alias("side")).select(*keep, "side.*")
 
@@ -114,8 +121,8 @@ def head_to_head(games: DataFrame) -> DataFrame:
     """Lifetime record of every pair of clubs that met, with the lower id first."""
     low = F.least("home_club_id", "away_club_id")
     home_is_low = F.col("home_club_id") == low
-    low_goals = F.when(home_is_low, HG).otherwise(AG)
-    high_goals = F.when(home_is_low, AG).otherwise(HG)
+    low_goals = F.when(home_is_low, hg()).otherwise(ag())
+    high_goals = F.when(home_is_low, ag()).otherwise(hg())
     pairs = scored_games(games).select(
         low.alias("club_low"),
         F.greatest("home_club_id", "away_club_id").alias("club_high"),
@@ -140,11 +147,11 @@ def home_advantage(games: DataFrame) -> DataFrame:
         .groupBy("competition_id", "season")
         .agg(
             F.count(F.lit(1)).alias("matches"),
-            F.count_if(HG > AG).alias("home_wins"),
-            F.count_if(HG == AG).alias("draws"),
-            F.count_if(HG < AG).alias("away_wins"),
-            F.sum(HG).alias("home_goals"),
-            F.sum(HG + AG).alias("goals"),
+            F.count_if(hg() > ag()).alias("home_wins"),
+            F.count_if(hg() == ag()).alias("draws"),
+            F.count_if(hg() < ag()).alias("away_wins"),
+            F.sum(hg()).alias("home_goals"),
+            F.sum(hg() + ag()).alias("goals"),
         )
         .select(
             "competition_id",
@@ -167,7 +174,7 @@ def competition_season_summary(games: DataFrame) -> DataFrame:
     its two clubs and the per-game measures are taken from the first copy only."""
     clubs = F.posexplode(F.array("home_club_id", "away_club_id")).alias("slot", "club")
     first = F.col("slot") == 0
-    scored = first & HG.isNotNull() & AG.isNotNull()
+    scored = first & hg().isNotNull() & ag().isNotNull()
     attended = first & (F.col("attendance") >= 0)
     return (
         games.select("competition_id", "season", "home_club_goals", "away_club_goals", "attendance", clubs)
@@ -175,7 +182,7 @@ def competition_season_summary(games: DataFrame) -> DataFrame:
         .agg(
             F.count_if(first).alias("games"),
             F.count_if(scored).alias("scored_games"),
-            F.sum(F.when(scored, HG + AG)).alias("total_goals"),
+            F.sum(F.when(scored, hg() + ag())).alias("total_goals"),
             F.count_if(attended).alias("attended_games"),
             F.avg(F.when(attended, F.col("attendance"))).alias("avg_attendance"),
             F.count_distinct("club").alias("distinct_clubs"),
@@ -211,11 +218,11 @@ def clean_sheets(games: DataFrame) -> DataFrame:
 
 def biggest_wins(games: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest winning margins per competition over all seasons."""
-    margin = F.abs(HG - AG)
+    margin = F.abs(hg() - ag())
     ranked = top_n(
         scored_games(games).withColumn("margin", margin),
         ["competition_id"],
-        [F.desc("margin"), F.desc(HG + AG), F.asc("game_id")],
+        [F.desc("margin"), F.desc(hg() + ag()), F.asc("game_id")],
         n,
     )
     return ranked.select(
@@ -263,8 +270,8 @@ def manager_records(games: DataFrame) -> DataFrame:
     credits = games.select(
         F.explode(
             F.array(
-                credit("home_club_manager_name", "home_club_id", HG, AG),
-                credit("away_club_manager_name", "away_club_id", AG, HG),
+                credit("home_club_manager_name", "home_club_id", hg(), ag()),
+                credit("away_club_manager_name", "away_club_id", ag(), hg()),
             )
         ).alias("c")
     ).select("c.*")
@@ -293,14 +300,14 @@ def referee_summary(games: DataFrame, appearances: DataFrame) -> DataFrame:
     cards = appearances.groupBy("game_id").agg(
         F.sum("yellow_cards").alias("yellow"), F.sum("red_cards").alias("red")
     )
-    scored = HG.isNotNull() & AG.isNotNull()
+    scored = hg().isNotNull() & ag().isNotNull()
     summary = (
         officiated.join(cards, "game_id", "left")
         .groupBy("referee")
         .agg(
             F.count(F.lit(1)).alias("games"),
             F.count_if(scored).alias("scored"),
-            F.sum(F.when(scored, HG + AG)).alias("total_goals"),
+            F.sum(F.when(scored, hg() + ag())).alias("total_goals"),
             F.coalesce(F.sum("yellow"), F.lit(0)).alias("yellow_cards"),
             F.coalesce(F.sum("red"), F.lit(0)).alias("red_cards"),
         )
@@ -340,7 +347,7 @@ def suspicious_games(games: DataFrame) -> DataFrame:
         "date",
         "season",
         (F.col("home_club_id") == F.col("away_club_id")).alias("self_match"),
-        (HG.isNull() | AG.isNull()).alias("missing_score"),
+        (hg().isNull() | ag().isNull()).alias("missing_score"),
         (F.col("season").isNull() | (F.col("season") != season_start(F.col("date")))).alias("season_mismatch"),
     )
     flags = flags.withColumn("self_match", F.coalesce("self_match", F.lit(False))).withColumn(

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import name_key, ratio
 from touchline.operators.joins import expand_roles
 from touchline.operators.ranking import top_n
 
-FEE = F.col("transfer_fee")
+
+
+def fee() -> Column:
+    return F.col("transfer_fee")
 
 
 def fee_to_value_by_year(transfers: DataFrame) -> DataFrame:
     """Per year: paid transfers with a known market value, their fees, values and the
     fee-to-value ratio."""
-    paid = transfers.filter((FEE > 0) & (F.col("market_value_in_eur") > 0))
+    paid = transfers.filter((fee() > 0) & (F.col("market_value_in_eur") > 0))
     return (
         paid.groupBy(F.year("transfer_date").alias("year"))
         .agg(
@@ -31,7 +34,7 @@ def club_spend_by_year(clubs: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per club and year: paid transfer income, spending, net balance and the number of
     transfers, matching clubs by exact name (clubs sharing a name each get the row)."""
     paid = expand_roles(
-        transfers.filter(FEE > 0).select(
+        transfers.filter(fee() > 0).select(
             F.year("transfer_date").alias("year"), "from_club_name", "to_club_name", "transfer_fee"
         ),
         ["from_club_name", "to_club_name"],
@@ -39,8 +42,8 @@ def club_spend_by_year(clubs: DataFrame, transfers: DataFrame) -> DataFrame:
     )
     by_name = paid.groupBy("name", "year").agg(
         F.count(F.lit(1)).alias("transfers"),
-        F.sum(F.when(F.col("from_club_name") == F.col("name"), FEE).otherwise(0)).alias("sales"),
-        F.sum(F.when(F.col("to_club_name") == F.col("name"), FEE).otherwise(0)).alias("purchases"),
+        F.sum(F.when(F.col("from_club_name") == F.col("name"), fee()).otherwise(0)).alias("sales"),
+        F.sum(F.when(F.col("to_club_name") == F.col("name"), fee()).otherwise(0)).alias("purchases"),
     )
     return (
         clubs.select("club_id", "name")
@@ -54,7 +57,7 @@ def club_spend_by_year(clubs: DataFrame, transfers: DataFrame) -> DataFrame:
 def top_transfers_by_year(transfers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest paid fees of each year (ties by date, player and club names)."""
     ranked = top_n(
-        transfers.filter(FEE > 0).withColumn("year", F.year("transfer_date")),
+        transfers.filter(fee() > 0).withColumn("year", F.year("transfer_date")),
         ["year"],
         [F.desc("transfer_fee"), F.asc("transfer_date"), F.asc("player_id"), F.asc("from_club_name"), F.asc("to_club_name")],
         n,
@@ -138,8 +141,8 @@ def transfer_flows_between_countries(transfers: DataFrame, clubs: DataFrame, com
         .groupBy("from_country", "to_country")
         .agg(
             F.count(F.lit(1)).alias("transfers"),
-            F.count_if(FEE > 0).alias("paid_transfers"),
-            F.coalesce(F.sum(F.when(FEE > 0, FEE)), F.lit(0)).cast("bigint").alias("total_fee"),
+            F.count_if(fee() > 0).alias("paid_transfers"),
+            F.coalesce(F.sum(F.when(fee() > 0, fee())), F.lit(0)).cast("bigint").alias("total_fee"),
         )
     )
 
