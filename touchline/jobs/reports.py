@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import integrity, matches, players, transfers, valuations
+from touchline.plans import integrity, matches, network, players, transfers, valuations
 from touchline.plans.contracts import ENTITIES
 from touchline.plans.stage import stage_frames
 
@@ -195,3 +195,14 @@ def club_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.orphan_references(stage_frames(spark, source_dir, ENTITIES))
+
+
+# Transfer network.
+
+
+def transfer_network_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.transfer_network_pagerank(*_stage(spark, source_dir, "transfers"))
+
+
+def transfer_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.transfer_network_components(*_stage(spark, source_dir, "transfers"))
