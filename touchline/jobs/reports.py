@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import integrity, matches, network, players, transfers, valuations
+from touchline.plans import integrity, matches, models, network, players, transfers, valuations
 from touchline.plans.contracts import ENTITIES
 from touchline.plans.stage import stage_frames
 
@@ -206,3 +206,18 @@ def transfer_network_pagerank(spark: SparkSession, source_dir: str) -> DataFrame
 
 def transfer_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.transfer_network_components(*_stage(spark, source_dir, "transfers"))
+
+
+# Models.
+
+
+def match_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.match_outcome_model(*_stage(spark, source_dir, "games", "appearances", "player_valuations"))
+
+
+def market_value_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.market_value_model(*_stage(spark, source_dir, "players", "appearances", "player_valuations"))
+
+
+def player_role_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.player_role_clusters(*_stage(spark, source_dir, "appearances", "game_lineups"))
