@@ -126,17 +126,17 @@ def head_to_head(games: DataFrame) -> DataFrame:
     pairs = scored_games(games).select(
         low.alias("club_low"),
         F.greatest("home_club_id", "away_club_id").alias("club_high"),
-        low_goals.alias("lg"),
-        high_goals.alias("hg"),
+        low_goals.alias("low_side"),
+        high_goals.alias("high_side"),
     )
-    lg, hg = F.col("lg"), F.col("hg")
+    low_side, high_side = F.col("low_side"), F.col("high_side")
     return pairs.groupBy("club_low", "club_high").agg(
         F.count(F.lit(1)).alias("meetings"),
-        F.count_if(lg > hg).alias("low_wins"),
-        F.count_if(hg > lg).alias("high_wins"),
-        F.count_if(lg == hg).alias("draws"),
-        F.sum(lg).alias("low_goals"),
-        F.sum(hg).alias("high_goals"),
+        F.count_if(low_side > high_side).alias("low_wins"),
+        F.count_if(high_side > low_side).alias("high_wins"),
+        F.count_if(low_side == high_side).alias("draws"),
+        F.sum(low_side).alias("low_goals"),
+        F.sum(high_side).alias("high_goals"),
     )
 
 
