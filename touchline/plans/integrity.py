@@ -22,40 +22,46 @@ REFERENCES = (
 )
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, key: str, relation: str) -> DataFrame:
-    """One row: child rows with a set value (not NULL, not the -1 sentinel), how many
-    point to a key the parent lacks, and how many distinct such values there are.
+def orphan_references(stage: dict[str, DataFrame]) -> DataFrame:
+    """Per reference between stage tables: child rows with a set value (not NULL, not
+    the -1 sentinel), how many point to a key the parent lacks, and how many
+    distinct such values there are.
 
-    Child values are counted per value first, so each distinct value is looked up
-    once in the parent keys."""
-    value = F.col(column)
-    per_value = (
-        child.filter(value.isNotNull() & (value.cast("string") != "-1"))
-        .groupBy(value.alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    keys = parent.select(F.col(key).alias("v")).distinct().withColumn("found", F.lit(True))
-    missing = F.col("found").isNull()
-    return (
-        per_value.join(keys, "v", "left")
-        .agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(missing, F.col("n"))).alias("orphans"),
-            F.count_if(missing).alias("orphan_keys"),
+    Each child table is scanned once: its reference columns are exploded into
+    (relation, value) rows and counted per value, and all relations are checked in
+    a single join against the parents' keys tagged with the same relation names."""
+    counted = []
+    parents = []
+    for child in dict.fromkeys(c for c, _, _, _ in REFERENCES):
+        refs = [(f"{c}.{col}>{p}.{key}", col) for c, col, p, key in REFERENCES if c == child]
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(name).alias("relation"), F.col(col).cast("string").alias("v")) for name, col in refs])
         )
-        .select(
-            F.lit(relation).alias("relation"),
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"),
-            F.col("orphan_keys").cast("bigint").alias("orphan_keys"),
+        counted.append(
+            stage[child]
+            .select(pairs.alias("r"))
+            .select("r.*")
+            .filter(F.col("v").isNotNull() & (F.col("v") != "-1"))
+            .groupBy("relation", "v")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
+    for child, col, parent, key in REFERENCES:
+        relation = f"{child}.{col}>{parent}.{key}"
+        parents.append(stage[parent].select(F.lit(relation).alias("relation"), F.col(key).cast("string").alias("v")))
+    values = reduce(DataFrame.unionByName, counted)
+    keys = reduce(DataFrame.unionByName, parents).distinct().withColumn("found", F.lit(True))
+    missing = F.col("found").isNull()
+    checked = values.join(keys, ["relation", "v"], "left").groupBy("relation").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(missing, F.col("n"))).alias("orphans"),
+        F.count_if(missing).alias("orphan_keys"),
+    )
+    every = stage[REFERENCES[0][0]].sparkSession.createDataFrame(
+        [(f"{c}.{col}>{p}.{key}",) for c, col, p, key in REFERENCES], "relation string"
+    )
+    return every.join(checked, "relation", "left").select(
+        "relation",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"),
+        F.coalesce(F.col("orphan_keys"), F.lit(0)).cast("bigint").alias("orphan_keys"),
     )
-
-
-def orphan_references(stage: dict[str, DataFrame]) -> DataFrame:
-    """Per reference between stage tables: rows, orphan rows and distinct orphan keys."""
-    frames = [
-        orphans(stage[child], column, stage[parent], key, f"{child}.{column}>{parent}.{key}")
-        for child, column, parent, key in REFERENCES
-    ]
-    return reduce(DataFrame.unionByName, frames)
