@@ -22,14 +22,14 @@ from pyspark.sql import types as T
 # Spark setting that names the root folder of this library's layered tables.
 WAREHOUSE_SETTING = "spark.touchline.warehouse"
 
-# CSV options that keep rejected rows exactly as they were: no trimming, and
-# empty text written quoted so that it stays distinct from NULL.
+# CSV options that keep rejected rows exactly as they were: no trimming, NULL
+# written as \N and empty text as "", so the two stay distinct when read back.
 REJECT_CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "quoteAll": "false",
+    "nullValue": "\\N",
 }
 
 
