@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.jobs.common import stage_tables
 from touchline.plans import marts
-from touchline.plans.stage import stage_frames
 from touchline.sources.tables import warehouse_for
 
 
@@ -16,36 +16,35 @@ def _publish(spark: SparkSession, source_dir: str, name: str, df: DataFrame) ->
 
 
 def clubs_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = stage_frames(spark, source_dir, ["clubs", "games"])
-    return _publish(spark, source_dir, "clubs_stats", marts.clubs_stats(s["clubs"], s["games"]))
+    clubs, games = stage_tables(spark, source_dir, "clubs", "games")
+    return _publish(spark, source_dir, "clubs_stats", marts.clubs_stats(clubs, games))
 
 
 def clubs_stats_corrected_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = stage_frames(spark, source_dir, ["clubs", "games"])
-    return marts.clubs_stats(s["clubs"], s["games"], corrected_labels=True)
+    clubs, games = stage_tables(spark, source_dir, "clubs", "games")
+    return marts.clubs_stats(clubs, games, corrected_labels=True)
 
 
 def player_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = stage_frames(spark, source_dir, ["appearances", "clubs", "players"])
-    mart = marts.player_stats(s["appearances"], s["clubs"], s["players"])
-    return _publish(spark, source_dir, "player_stats", mart)
+    appearances, clubs, players = stage_tables(spark, source_dir, "appearances", "clubs", "players")
+    return _publish(spark, source_dir, "player_stats", marts.player_stats(appearances, clubs, players))
 
 
 def player_stats_padded_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = stage_frames(spark, source_dir, ["appearances", "clubs", "players"])
-    return marts.player_stats(s["appearances"], s["clubs"], s["players"], padded=True)
+    appearances, clubs, players = stage_tables(spark, source_dir, "appearances", "clubs", "players")
+    return marts.player_stats(appearances, clubs, players, padded=True)
 
 
 def clubs_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = stage_frames(spark, source_dir, ["clubs", "players", "competitions", "transfers"])
-    mart = marts.clubs_transfers(s["clubs"], s["players"], s["competitions"], s["transfers"])
+    clubs, players, competitions, transfers = stage_tables(
+        spark, source_dir, "clubs", "players", "competitions", "transfers"
+    )
+    mart = marts.clubs_transfers(clubs, players, competitions, transfers)
     return _publish(spark, source_dir, "clubs_transfers", mart)
 
 
 def transfers_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transfer history, published unordered and returned in history order."""
-    s = stage_frames(spark, source_dir, ["players", "transfers"])
-    published = _publish(
-        spark, source_dir, "transfers_summary", marts.transfers_summary(s["players"], s["transfers"], ordered=False)
-    )
-    return published.orderBy(*marts.transfer_history_order())
+    players, transfers = stage_tables(spark, source_dir, "players", "transfers")
+    mart = marts.transfers_summary(players, transfers, ordered=False)
+    return _publish(spark, source_dir, "transfers_summary", mart).orderBy(*marts.transfer_history_order())

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import integrity, matches, models, network, players, transfers, valuations
+from touchline.jobs.common import stage_tables
 from touchline.plans.contracts import ENTITIES
-from touchline.plans.stage import stage_frames
 
 
 def _stage(spark: SparkSession, source_dir: str, *entities: str) -> list[DataFrame]:
-    frames = stage_frames(spark, source_dir, entities)
-    return [frames[e] for e in entities]
+    return stage_tables(spark, source_dir, *entities)
 
 
 # Match results.
@@ -194,7 +193,7 @@ def club_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    return integrity.orphan_references(stage_frames(spark, source_dir, ENTITIES))
+    return integrity.orphan_references(dict(zip(ENTITIES, stage_tables(spark, source_dir, *ENTITIES))))
 
 
 # Transfer network.

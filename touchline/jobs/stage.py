@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.quality import Contract
 from touchline.plans.contracts import CLUB_GAMES_BY_SIDE, CONTRACTS, ENTITIES
-from touchline.plans.stage import KEYED_ENTITIES, duplicate_keys, reject_counts, run_stage
-from touchline.sources.tables import source_table, warehouse_for
+from touchline.jobs.common import publish
+from touchline.plans.stage import KEYED_ENTITIES, duplicate_keys, reject_counts
+from touchline.sources.tables import source_table
 
 
 def publish_stage(spark: SparkSession, source_dir: str, contract: Contract, table: str | None = None) -> DataFrame:
     """Clean one raw table, quarantine its rejects, replace its stage table and
     return the stage table as written."""
-    store = warehouse_for(spark, source_dir)
-    run = run_stage(store, source_table(spark, source_dir, contract.entity), contract, table)
+    store, run = publish(spark, source_dir, contract, table)
     return store.read("stage", run.table)
 
 

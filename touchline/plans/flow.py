@@ -20,7 +20,7 @@ from touchline.plans.contracts import CONTRACTS, ENTITIES
 from touchline.plans.stage import run_stage
 from touchline.sources.csv_ingest import csv_path, read_csv_inferred
 from touchline.operators.quality import clean
-from touchline.sources.tables import TableStore, checkpoint_dir, path_exists
+from touchline.sources.tables import TableStore, checkpoint_dir, path_exists, read_text, write_text
 
 MART_INPUTS: dict[str, tuple[str, ...]] = {
     "clubs_stats": ("clubs", "games"),
@@ -54,19 +54,12 @@ class RunLog:
         committed = f"{self.store.root}/{'errors' if layer == 'rejects' else layer}/{name}/_SUCCESS"
         if not path_exists(self.store.spark, committed):
             return None
-        text = self.store.spark.read.text(self._marker(layer, name)).first()
-        return int(text[0]) if text else None
+        text = read_text(self.store.spark, self._marker(layer, name))
+        return int(text) if text else None
 
     def record(self, layer: str, name: str, rows: int) -> None:
-        if self.folder is None:
-            return
-        spark = self.store.spark
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._marker(layer, name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        stream = fs.create(path, True)
-        stream.write(bytearray(str(rows).encode()))
-        stream.close()
+        if self.folder is not None:
+            write_text(self.store.spark, self._marker(layer, name), str(rows))
 
 
 def run_all_layers(

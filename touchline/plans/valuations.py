@@ -15,17 +15,16 @@ def daily_values(valuations: DataFrame) -> DataFrame:
 
 def latest_player_valuation(valuations: DataFrame) -> DataFrame:
     """Per player: first and latest valuation date, the latest value (largest on the
-    latest date) and the number of valuations."""
-    return valuations.groupBy("player_id").agg(
+    latest date) and the number of valuations.
+
+    Values are first reduced to one per player and day, so the latest value is a
+    ``max_by`` over unique dates; both steps are hash aggregates."""
+    days = valuations.groupBy("player_id", "date").agg(F.max(VALUE).alias("value"), F.count(F.lit(1)).alias("n"))
+    return days.groupBy("player_id").agg(
         F.min("date").alias("first_date"),
-        F.max(F.struct("date", VALUE)).alias("latest"),
-        F.count(F.lit(1)).alias("valuations"),
-    ).select(
-        "player_id",
-        "first_date",
-        F.col("latest.date").alias("latest_date"),
-        F.col(f"latest.{VALUE}").alias("latest_value"),
-        "valuations",
+        F.max("date").alias("latest_date"),
+        F.max_by("value", "date").alias("latest_value"),
+        F.sum("n").alias("valuations"),
     )
 
 
@@ -47,18 +46,25 @@ def valuation_changes(valuations: DataFrame) -> DataFrame:
 
 def peak_valuation(valuations: DataFrame) -> DataFrame:
     """Per player: the highest value, the first date it was reached, the latest value
-    and the fall from peak to latest."""
-    summary = valuations.groupBy("player_id").agg(
-        F.max(VALUE).alias("peak_value"),
-        F.min(F.struct((-F.col(VALUE)).alias("neg"), F.col("date"))).alias("peak"),
-        F.max(F.struct("date", VALUE)).alias("latest"),
+    and the fall from peak to latest.
+
+    Daily values are hash-aggregated per player; the peak date is the earliest day
+    whose value equals the player's peak, found by joining the peak back."""
+    days = daily_values(valuations)
+    summary = days.groupBy("player_id").agg(
+        F.max("value").alias("peak_value"), F.max_by("value", "date").alias("latest_value")
+    )
+    peak_days = (
+        days.join(summary.select("player_id", F.col("peak_value").alias("value")), ["player_id", "value"])
+        .groupBy("player_id")
+        .agg(F.min("date").alias("peak_date"))
     )
-    return summary.select(
+    return summary.join(peak_days, "player_id").select(
         "player_id",
         "peak_value",
-        F.col("peak.date").alias("peak_date"),
-        F.col(f"latest.{VALUE}").alias("latest_value"),
-        (F.col("peak_value") - F.col(f"latest.{VALUE}")).alias("drop_from_peak"),
+        "peak_date",
+        "latest_value",
+        (F.col("peak_value") - F.col("latest_value")).alias("drop_from_peak"),
     )
 
 
