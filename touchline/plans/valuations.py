@@ -104,21 +104,42 @@ def valuation_summary_by_year(valuations: DataFrame) -> DataFrame:
     )
 
 
-def approx_value_quantiles(valuations: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per calendar year: approximate 10th, 50th and 90th percentile of values, from a
-    bounded-memory quantile sketch, and the exact number of valuations."""
-    q = F.percentile_approx(VALUE, [0.1, 0.5, 0.9], accuracy)
-    return (
-        valuations.groupBy(F.year("date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("valuations"), q.alias("q"))
-        .select(
-            "year",
-            "valuations",
-            F.col("q")[0].alias("p10"),
-            F.col("q")[1].alias("p50"),
-            F.col("q")[2].alias("p90"),
+def approx_value_quantiles(
+    valuations: DataFrame, quantiles: tuple[float, ...] = (0.1, 0.5, 0.9), accuracy: int = 10000
+) -> DataFrame:
+    """Per calendar year: approximate 10th, 50th and 90th percentile of values and the
+    exact number of valuations.
+
+    A bounded-memory quantile sketch proposes a value per quantile; one more
+    aggregation counts, for each proposal, the values at or below it and below it,
+    and the next smaller value is taken instead when its rank is closer to the
+    target, which keeps runs of tied values from pushing the rank past the target."""
+    yearly = valuations.select(F.year("date").alias("year"), F.col(VALUE).alias("v"))
+    sketch = yearly.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(quantiles), accuracy).alias("q")
+    )
+    proposals = sketch.select("year", "n", F.posexplode("q").alias("i", "proposal")).withColumn(
+        "target", F.element_at(F.array(*[F.lit(q) for q in quantiles]), F.col("i") + 1) * F.col("n")
+    )
+    ranked = (
+        yearly.join(proposals, "year")
+        .groupBy("year", "n", "i", "target", "proposal")
+        .agg(
+            F.count_if(F.col("v") <= F.col("proposal")).alias("at_or_below"),
+            F.count_if(F.col("v") < F.col("proposal")).alias("below"),
+            F.max(F.when(F.col("v") < F.col("proposal"), F.col("v"))).alias("previous"),
         )
     )
+    closer = F.col("previous").isNotNull() & (
+        F.abs(F.col("below") - F.col("target")) < F.abs(F.col("at_or_below") - F.col("target"))
+    )
+    chosen = ranked.select("year", "n", "i", F.when(closer, F.col("previous")).otherwise(F.col("proposal")).alias("p"))
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    return (
+        chosen.groupBy("year")
+        .agg(F.first("n").alias("valuations"), *[F.max(F.when(F.col("i") == k, F.col("p"))).alias(name) for k, name in enumerate(names)])
+        .select("year", "valuations", *names)
+    )
 
 
 def valuation_before_transfer(transfers: DataFrame, valuations: DataFrame) -> DataFrame:
