@@ -173,3 +173,19 @@ def test_role_clusters_cover_every_player_season(spark, sf001, stage):
     seasons = models.player_seasons(stage["appearances"])
     assert out.count() == seasons.count()
     assert out.select(F.min("cluster"), F.max("cluster")).first() == (0, 5)
+
+
+def test_exact_median_survives_ties_and_tiny_years(spark):
+    import datetime as dt
+
+    from touchline.plans.valuations import valuation_summary_by_year
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for year, n in ((2001, 1), (2002, 2), (2003, 3), (2004, 5000)):
+        values = rng.choice([1e5, 2e5, 2.5e5, 1e6], size=n) if year == 2004 else rng.integers(1, 9, size=n) * 1e5
+        rows += [(int(i), dt.date(year, 3, 1), float(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "player_id bigint, date date, market_value_in_eur double")
+    got = {r.year: r.median_value for r in valuation_summary_by_year(df, accuracy=100).collect()}
+    for year in (2001, 2002, 2003, 2004):
+        assert got[year] == float(np.median([v for _, d, v in rows if d.year == year]))

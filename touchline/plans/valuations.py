@@ -68,32 +68,39 @@ def peak_valuation(valuations: DataFrame) -> DataFrame:
     )
 
 
-def valuation_summary_by_year(valuations: DataFrame) -> DataFrame:
+def valuation_summary_by_year(valuations: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per calendar year: valuations, distinct players, exact mean and exact median.
 
-    The median is found from counts of each distinct value: values are counted per
-    year and value (a partial aggregate), a running count over the sorted distinct
-    values locates the middle one or two, so rows are never collected per year."""
-    yearly = valuations.withColumn("year", F.year("date"))
+    The median is exact without sorting a whole year: a quantile sketch (rank error
+    at most n / ``accuracy``) brackets the middle ranks with two values, the values
+    below the bracket are counted, and only the few values inside it are ranked."""
+    margin = 4.0 / accuracy
+    yearly = valuations.select("player_id", F.year("date").alias("year"), F.col(VALUE).alias("v"))
     basics = yearly.groupBy("year").agg(
         F.count(F.lit(1)).alias("valuations"),
         F.count_distinct("player_id").alias("players"),
-        F.avg(VALUE).alias("mean_value"),
-    )
-    counts = yearly.groupBy("year", VALUE).agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("year").orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("year")
-    located = counts.select(
-        "year",
-        VALUE,
-        F.sum("c").over(running).alias("upto"),
-        F.sum("c").over(whole).alias("n"),
+        F.avg("v").alias("mean_value"),
+        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
+    )
+    bounds = basics.select("year", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+    marked = yearly.select("year", "v").join(bounds, "year")
+    below = marked.groupBy("year").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
+    inside = (
+        marked.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        .groupBy("year", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    running = Window.partitionBy("year").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = (
+        inside.join(below, "year")
+        .join(basics.select("year", F.col("valuations").alias("n")), "year")
+        .withColumn("upto", F.col("below") + F.sum("c").over(running))
     )
     lower_rank = F.floor((F.col("n") + 1) / 2)
     upper_rank = F.floor(F.col("n") / 2) + 1
     medians = located.groupBy("year").agg(
-        F.min(F.when(F.col("upto") >= lower_rank, F.col(VALUE))).alias("lower"),
-        F.min(F.when(F.col("upto") >= upper_rank, F.col(VALUE))).alias("upper"),
+        F.min(F.when(F.col("upto") >= lower_rank, F.col("v"))).alias("lower"),
+        F.min(F.when(F.col("upto") >= upper_rank, F.col("v"))).alias("upper"),
     )
     return basics.join(medians, "year").select(
         "year",
