@@ -67,6 +67,8 @@ JOBS = {
     "top_transfers_by_year": reports.top_transfers_by_year,
     "transfer_paths": reports.transfer_paths,
     "orphan_references": reports.orphan_references,
+    "valuation_gain_after_transfer": reports.valuation_gain_after_transfer,
+    "player_club_spells": reports.player_club_spells,
 }
 
 

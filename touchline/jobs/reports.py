@@ -127,6 +127,10 @@ def squad_market_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return players.squad_market_value(*_stage(spark, source_dir, "clubs", "players"))
 
 
+def player_club_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return players.player_club_spells(*_stage(spark, source_dir, "appearances"))
+
+
 def approx_distinct_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return players.approx_distinct_players(*_stage(spark, source_dir, "appearances"))
 
@@ -158,6 +162,10 @@ def valuation_before_transfer(spark: SparkSession, source_dir: str) -> DataFrame
     return valuations.valuation_before_transfer(*_stage(spark, source_dir, "transfers", "player_valuations"))
 
 
+def valuation_gain_after_transfer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return valuations.valuation_gain_after_transfer(*_stage(spark, source_dir, "transfers", "player_valuations"))
+
+
 # Transfers.
 
 

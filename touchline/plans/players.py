@@ -317,3 +317,18 @@ def approx_distinct_players(appearances: DataFrame, relative_error: float = 0.02
             F.count(F.lit(1)).alias("appearances"),
         )
     )
+
+
+def player_club_spells(appearances: DataFrame) -> DataFrame:
+    """Per player and club: first and last dated appearance, appearances, minutes and
+    goals, a player's spell at each club from appearance records."""
+    return (
+        appearances.groupBy("player_id", F.col("player_club_id").alias("club_id"))
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("appearances"),
+            F.sum("minutes_played").alias("minutes"),
+            F.sum("goals").alias("goals"),
+        )
+    )

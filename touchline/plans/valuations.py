@@ -183,3 +183,40 @@ def valuation_before_transfer(transfers: DataFrame, valuations: DataFrame) -> Da
         F.col("last.valuation_date").alias("valuation_date"),
         F.col("last.valuation_eur").alias("valuation_eur"),
     )
+
+
+def valuation_gain_after_transfer(transfers: DataFrame, valuations: DataFrame, after_days: int = 365) -> DataFrame:
+    """For every transfer row, the player's latest valuation on or before the transfer
+    date and the first valuation at least ``after_days`` days later, with the change
+    between them (NULL when either is missing).
+
+    Both lookups merge the transfers into the player's date-ordered valuations: the
+    earlier value is the last valuation seen up to the transfer, the later value the
+    first valuation from the transfer date plus ``after_days`` onwards."""
+    before = valuation_before_transfer(transfers, valuations)
+    moves = before.select(
+        "player_id",
+        F.date_add("transfer_date", after_days).alias("at"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("double").alias("v"),
+        F.struct(*[c for c in before.columns if c != "player_id"]).alias("t"),
+    )
+    days = daily_values(valuations).select(
+        "player_id",
+        F.col("date").alias("at"),
+        F.lit(1).alias("kind"),
+        F.col("value").alias("v"),
+        F.lit(None).cast(moves.schema["t"].dataType).alias("t"),
+    )
+    ahead = Window.partitionBy("player_id").orderBy("at", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    merged = moves.unionByName(days).withColumn("value_after", F.first("v", ignorenulls=True).over(ahead))
+    return merged.filter(F.col("kind") == 0).select(
+        "player_id",
+        "t.transfer_date",
+        "t.from_club_name",
+        "t.to_club_name",
+        "t.transfer_fee",
+        F.col("t.valuation_eur").alias("value_before"),
+        "value_after",
+        (F.col("value_after") - F.col("t.valuation_eur")).alias("value_change"),
+    )
