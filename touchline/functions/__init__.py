@@ -1,6 +1,7 @@
 """Column expressions shared by the cleaning contracts and the reports."""
 
 from touchline.functions.columns import (
+    as_timestamp,
     full_name,
     half_up_ratio,
     name_key,
@@ -11,6 +12,7 @@ from touchline.functions.columns import (
 )
 
 __all__ = [
+    "as_timestamp",
     "full_name",
     "half_up_ratio",
     "name_key",

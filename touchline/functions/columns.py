@@ -25,6 +25,12 @@ def strip_leading_comma(text: Column) -> Column:
     return F.regexp_replace(text, LEADING_COMMA_PATTERN, "")
 
 
+def as_timestamp(value: Column) -> Column:
+    """Text, date or timestamp as a timestamp in the session time zone (a date keeps
+    only its day: midnight)."""
+    return value.cast("timestamp")
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First name, a space, last name; NULL when either part is NULL."""
     return F.concat(first, F.lit(" "), last)

@@ -1,14 +1,15 @@
 """Stage tables shared by the jobs: cleaned once per raw input, then read by all.
 
 A published stage table is reused while a digest of its raw input (file names,
-sizes, modification times) matches the one recorded when it was written;
-otherwise the cleaning job runs again.  Reading the published Parquet lets every
+sizes, modification times) and of its contract's rules matches the one recorded
+when it was written; otherwise the cleaning job runs again.  Reading the published Parquet lets every
 report prune columns and push filters into the scan, instead of re-cleaning the
 raw rows (whose dedup needs every column) for each report.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections import defaultdict
 
@@ -30,12 +31,17 @@ def _marker(store: TableStore, table: str) -> str:
     return f"{store.root}/_sources/{table}"
 
 
+def _digest(spark: SparkSession, source_dir: str, contract: Contract) -> str:
+    rules = hashlib.sha1(contract.signature().encode()).hexdigest()
+    return f"{fingerprint(spark, _raw_path(source_dir, contract.entity))}:{rules}"
+
+
 def publish(spark: SparkSession, source_dir: str, contract: Contract, table: str | None = None) -> tuple[TableStore, StageRun]:
     """Run the cleaning job for ``contract`` over ``source_dir`` and record its input."""
     store = warehouse_for(spark, source_dir)
     table = table or f"{contract.entity}_stage"
     with _LOCKS[(store.root, table)]:
-        digest = fingerprint(spark, _raw_path(source_dir, contract.entity))
+        digest = _digest(spark, source_dir, contract)
         run = run_stage(store, source_table(spark, source_dir, contract.entity), contract, table)
         write_text(spark, _marker(store, table), digest)
     return store, run
@@ -47,7 +53,7 @@ def stage_table(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     store = warehouse_for(spark, source_dir)
     table = f"{entity}_stage"
     with _LOCKS[(store.root, table)]:
-        digest = fingerprint(spark, _raw_path(source_dir, entity))
+        digest = _digest(spark, source_dir, CONTRACTS[entity])
         current = store.is_complete("stage", table) and read_text(spark, _marker(store, table)) == digest
         if not current:
             run_stage(store, source_table(spark, source_dir, entity), CONTRACTS[entity], table)

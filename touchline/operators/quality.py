@@ -51,6 +51,12 @@ class Contract:
         """The same rules with another dedup key."""
         return replace(self, key=tuple(key))
 
+    def signature(self) -> str:
+        """A text that changes whenever the rules change (transforms by name)."""
+        transforms = {c: getattr(fn, "__qualname__", repr(fn)) for c, fn in self.transforms.items()}
+        defaults = {c: repr(v) for c, v in self.defaults.items()}
+        return repr((self.entity, self.required, self.key, sorted(defaults.items()), sorted(transforms.items()), self.drop))
+
     def needed_columns(self) -> list[str]:
         seen = dict.fromkeys([*self.required, *self.key, *self.defaults, *self.transforms])
         return list(seen)

@@ -7,7 +7,7 @@ defaults and the columns removed on the way to the stage layer.
 
 from __future__ import annotations
 
-from touchline.functions.columns import strip_leading_comma
+from touchline.functions.columns import as_timestamp, strip_leading_comma
 from touchline.operators.quality import Contract
 
 ENTITIES = (
@@ -121,7 +121,7 @@ CONTRACTS: dict[str, Contract] = {
             "country_of_birth": "Unknown",
             "contract_expiration_date": OPEN_CONTRACT_EXPIRY,
         },
-        transforms={"contract_expiration_date": lambda c: c.cast("timestamp")},
+        transforms={"contract_expiration_date": as_timestamp},
         drop=(
             "name",
             "player_code",
