@@ -56,16 +56,29 @@ class StreamingClean:
         self.rejects.stop()
 
 
-def clean_stream(raw: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
+def clean_stream(
+    raw: DataFrame, contract: Contract, event_time: str | None = None, lateness: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Stage rows and rejected rows of a raw stream under ``contract``.
 
     Keys are deduplicated across micro-batches by Spark's streaming dedup, which
-    keeps the first row seen for each key in its state store."""
+    keeps the first row seen for each key in its state store.  By default every key
+    is remembered for the life of the stream, so repeats are caught however late
+    they come.  With ``event_time`` (a date or timestamp column) and ``lateness``
+    (such as ``"30 days"``), a key is forgotten once the watermark passes its first
+    row plus that delay, which bounds the state for endless streams."""
     check_columns(raw, contract)
     bad = missing_value(raw, contract.required)
     rejects = raw.filter(bad)
     kept = raw.filter(~bad)
-    if contract.key:
+    if contract.key and event_time and lateness:
+        timed = kept.withColumn("__event_time", F.col(event_time).cast("timestamp"))
+        kept = (
+            timed.withWatermark("__event_time", lateness)
+            .dropDuplicatesWithinWatermark(list(contract.key))
+            .drop("__event_time")
+        )
+    elif contract.key:
         kept = kept.dropDuplicates(list(contract.key))
     kept = fill_defaults(kept, contract.defaults)
     if contract.transforms:
