@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.asof import as_of_by_day
+
 VALUE = "market_value_in_eur"
 
 
@@ -149,39 +151,35 @@ def approx_value_quantiles(
     )
 
 
+def _daily_marks(valuations: DataFrame, day: str = "day") -> DataFrame:
+    """One mark per player and day: the date and the largest value of that day."""
+    return daily_values(valuations).select(
+        "player_id",
+        F.col("date").alias(day),
+        F.struct(F.col("date").alias("valuation_date"), F.col("value").alias("valuation_eur")).alias("mark"),
+    )
+
+
 def valuation_before_transfer(transfers: DataFrame, valuations: DataFrame) -> DataFrame:
     """For every transfer row, the player's latest valuation on or before the transfer
     date (largest value that day), or NULLs when there is none.
 
-    An as-of lookup without a range join: transfers and daily valuations are merged
-    into one stream per player, ordered by date with valuations first on a tie, and
-    each transfer takes the last valuation seen so far."""
-    days = daily_values(valuations).select(
-        "player_id",
-        F.col("date").alias("at"),
-        F.lit(0).alias("kind"),
-        F.struct(F.col("date").alias("valuation_date"), F.col("value").alias("valuation_eur")).alias("val"),
-        F.lit(None).cast("struct<transfer_date:date,from_club_name:string,to_club_name:string,transfer_fee:bigint>").alias("t"),
-    )
-    moves = transfers.select(
-        "player_id",
-        F.col("transfer_date").alias("at"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("struct<valuation_date:date,valuation_eur:double>").alias("val"),
-        F.struct(
-            "transfer_date", "from_club_name", "to_club_name", F.col("transfer_fee").cast("bigint").alias("transfer_fee")
-        ).alias("t"),
-    )
-    seen = Window.partitionBy("player_id").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = days.unionByName(moves).withColumn("last", F.last("val", ignorenulls=True).over(seen))
-    return merged.filter(F.col("kind") == 1).select(
-        "player_id",
-        "t.transfer_date",
-        "t.from_club_name",
-        "t.to_club_name",
-        "t.transfer_fee",
-        F.col("last.valuation_date").alias("valuation_date"),
-        F.col("last.valuation_eur").alias("valuation_eur"),
+    An as-of lookup by day (no range join, no pairs): the transfer days of each
+    player are merged with the player's daily valuations, the latest valuation up
+    to each day is found, and the answer is joined back to the transfer rows."""
+    asked = transfers.select("player_id", F.col("transfer_date").alias("day"))
+    found = as_of_by_day(_daily_marks(valuations), asked, ["player_id"], "day", "mark")
+    return (
+        transfers.join(found.withColumnRenamed("day", "transfer_date"), ["player_id", "transfer_date"], "left")
+        .select(
+            "player_id",
+            "transfer_date",
+            "from_club_name",
+            "to_club_name",
+            F.col("transfer_fee").cast("bigint").alias("transfer_fee"),
+            F.col("mark.valuation_date").alias("valuation_date"),
+            F.col("mark.valuation_eur").alias("valuation_eur"),
+        )
     )
 
 
@@ -190,33 +188,23 @@ def valuation_gain_after_transfer(transfers: DataFrame, valuations: DataFrame, a
     date and the first valuation at least ``after_days`` days later, with the change
     between them (NULL when either is missing).
 
-    Both lookups merge the transfers into the player's date-ordered valuations: the
-    earlier value is the last valuation seen up to the transfer, the later value the
-    first valuation from the transfer date plus ``after_days`` onwards."""
-    before = valuation_before_transfer(transfers, valuations)
-    moves = before.select(
-        "player_id",
-        F.date_add("transfer_date", after_days).alias("at"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("double").alias("v"),
-        F.struct(*[c for c in before.columns if c != "player_id"]).alias("t"),
+    Both are as-of lookups by day over the player's daily valuations: backwards from
+    the transfer date, and forwards from the transfer date plus ``after_days``."""
+    before = valuation_before_transfer(transfers, valuations).withColumn(
+        "later", F.date_add("transfer_date", after_days)
     )
-    days = daily_values(valuations).select(
-        "player_id",
-        F.col("date").alias("at"),
-        F.lit(1).alias("kind"),
-        F.col("value").alias("v"),
-        F.lit(None).cast(moves.schema["t"].dataType).alias("t"),
-    )
-    ahead = Window.partitionBy("player_id").orderBy("at", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    merged = moves.unionByName(days).withColumn("value_after", F.first("v", ignorenulls=True).over(ahead))
-    return merged.filter(F.col("kind") == 0).select(
-        "player_id",
-        "t.transfer_date",
-        "t.from_club_name",
-        "t.to_club_name",
-        "t.transfer_fee",
-        F.col("t.valuation_eur").alias("value_before"),
-        "value_after",
-        (F.col("value_after") - F.col("t.valuation_eur")).alias("value_change"),
+    asked = before.select("player_id", F.col("later").alias("day"))
+    ahead = as_of_by_day(_daily_marks(valuations), asked, ["player_id"], "day", "mark", forward=True)
+    return (
+        before.join(ahead.withColumnRenamed("day", "later"), ["player_id", "later"], "left")
+        .select(
+            "player_id",
+            "transfer_date",
+            "from_club_name",
+            "to_club_name",
+            "transfer_fee",
+            F.col("valuation_eur").alias("value_before"),
+            F.col("mark.valuation_eur").alias("value_after"),
+            (F.col("mark.valuation_eur") - F.col("valuation_eur")).alias("value_change"),
+        )
     )
