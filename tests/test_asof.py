@@ -34,3 +34,25 @@ def test_as_of_by_day_matches_brute_force(spark, same_day, forward):
     assert set(got) == set(asks)
     for k, day in set(asks):
         assert got[(k, day)] == brute(marks.get(k, []), day, same_day, forward)
+
+
+def test_rolling_form_matches_brute_force_with_several_games_a_day(spark):
+    from touchline.plans.players import rolling_player_form
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(300):
+        player = int(rng.integers(0, 4))
+        day = dt.date(2021, 1, 1) + dt.timedelta(days=int(rng.integers(0, 20)))
+        goals = None if i % 17 == 0 else int(rng.integers(0, 3))
+        rows.append((f"A{i:03d}", player, day, int(rng.integers(1, 6)), goals, int(rng.integers(0, 91))))
+    rows.append(("Z", 9, None, 1, 1, 90))
+    df = spark.createDataFrame(rows, "appearance_id string, player_id bigint, date date, game_id bigint, goals bigint, minutes_played bigint")
+    got = {r.appearance_id: (r.prior_appearances, r.form_goals, r.form_minutes) for r in rolling_player_form(df).collect()}
+    want = {}
+    for p in {r[1] for r in rows if r[2] is not None}:
+        mine = sorted((r for r in rows if r[1] == p and r[2] is not None), key=lambda r: (r[2], r[3], r[0]))
+        for i, r in enumerate(mine):
+            prev = mine[max(0, i - 5):i]
+            want[r[0]] = (len(prev), sum(x[4] or 0 for x in prev), sum(x[5] or 0 for x in prev))
+    assert got == want
