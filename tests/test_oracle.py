@@ -42,6 +42,7 @@ JOBS = {
     "referee_summary": reports.referee_summary,
     "attendance_by_stadium": reports.attendance_by_stadium,
     "suspicious_games": reports.suspicious_games,
+    "club_form_table": reports.club_form_table,
     "top_scorers": reports.top_scorers,
     "player_season_minutes": reports.player_season_minutes,
     "player_debuts": reports.player_debuts,

@@ -60,6 +60,10 @@ def attendance_by_stadium(spark: SparkSession, source_dir: str) -> DataFrame:
     return matches.attendance_by_stadium(*_stage(spark, source_dir, "games"))
 
 
+def club_form_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matches.club_form_table(*_stage(spark, source_dir, "games"))
+
+
 def suspicious_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return matches.suspicious_games(*_stage(spark, source_dir, "games"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ratio, season_start
 from touchline.operators.ranking import top_n, with_run_lengths
+from touchline.operators.rolling import previous_rows
 
 
 
@@ -354,3 +355,24 @@ def suspicious_games(games: DataFrame) -> DataFrame:
         "season_mismatch", F.coalesce("season_mismatch", F.lit(True))
     )
     return flags.filter(F.col("self_match") | F.col("missing_score") | F.col("season_mismatch"))
+
+
+def club_form_table(games: DataFrame, span: int = 5) -> DataFrame:
+    """For every scored game and each of its clubs: the points earned, and the points,
+    goals scored and goals conceded over the club's previous ``span`` scored games
+    (all competitions, by date then game id), with how many there were."""
+    rows = sides(scored_games(games), "game_id", "date").withColumn(
+        "points", _points(F.col("goals_for"), F.col("goals_against"))
+    )
+    form = previous_rows(
+        rows,
+        ["club_id"],
+        "date",
+        ["game_id"],
+        {"form_points": "points", "form_goals_for": "goals_for", "form_goals_against": "goals_against"},
+        span,
+        count_name="form_games",
+    )
+    return form.select(
+        "club_id", "game_id", "date", "points", "form_games", "form_points", "form_goals_for", "form_goals_against"
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ratio, season_start
 from touchline.operators.ranking import join_null_safe, top_n
+from touchline.operators.rolling import previous_rows
 
 # Lineup roles as written in the type column.
 STARTING = "starting_lineup"
@@ -228,46 +229,21 @@ def rolling_player_form(appearances: DataFrame, span: int = 5) -> DataFrame:
     """For every dated appearance, goals and minutes over the player's previous
     ``span`` appearances (by date, game, appearance id).
 
-    No window runs over a player's whole career.  Earlier appearances on the same
-    day come from a window per player and day.  Earlier days come from each day's
-    last ``span`` appearances (a group limit): a window over days, one row per
-    player and calendar day, carries the last ``span`` appearances before each day.
-    Every row then combines at most ``span`` entries, so the result is exact
-    without gathering a player's rows in one task."""
-    entry = F.struct(F.col("goals").alias("g"), F.col("minutes_played").alias("m"))
+    Exact, and no window runs over a player's whole career (see
+    :func:`touchline.operators.rolling.previous_rows`)."""
     dated = appearances.filter(F.col("date").isNotNull()).select(
         "appearance_id", "player_id", "date", "game_id", "goals", "minutes_played"
     )
-    in_day = Window.partitionBy("player_id", "date").orderBy("game_id", "appearance_id")
-    rows = dated.withColumn("same_day", F.collect_list(entry).over(in_day.rowsBetween(-span, -1)))
-    tails = (
-        top_n(dated, ["player_id", "date"], [F.desc("game_id"), F.desc("appearance_id")], span)
-        .groupBy("player_id", "date")
-        .agg(F.sort_array(F.collect_list(F.struct("game_id", "appearance_id", entry.alias("e")))).alias("tail"))
-        .select("player_id", "date", F.transform("tail", lambda t: t["e"]).alias("tail"))
-    )
-    by_day = Window.partitionBy("player_id").orderBy("date").rowsBetween(-span, -1)
-    earlier = F.flatten(F.collect_list("tail").over(by_day))
-    carried = tails.select(
-        "player_id",
-        "date",
-        F.slice(earlier, F.greatest(F.size(earlier) - span + 1, F.lit(1)), span).alias("carry"),
-    )
-    needed = F.greatest(F.lit(span) - F.size("same_day"), F.lit(0))
-    from_carry = F.slice("carry", F.greatest(F.size("carry") - needed + 1, F.lit(1)), needed)
-    prior = F.concat(from_carry, F.col("same_day"))
-
-    def total(field: str) -> Column:
-        return F.aggregate(prior, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x[field], F.lit(0)))
-
-    return rows.join(carried, ["player_id", "date"]).select(
-        "appearance_id",
-        "player_id",
+    form = previous_rows(
+        dated,
+        ["player_id"],
         "date",
-        F.size(prior).cast("int").alias("prior_appearances"),
-        total("g").alias("form_goals"),
-        total("m").alias("form_minutes"),
+        ["game_id", "appearance_id"],
+        {"form_goals": "goals", "form_minutes": "minutes_played"},
+        span,
+        count_name="prior_appearances",
     )
+    return form.select("appearance_id", "player_id", "date", "prior_appearances", "form_goals", "form_minutes")
 
 
 def squad_usage_by_club_season(appearances: DataFrame) -> DataFrame:
