@@ -120,15 +120,17 @@ def test_missing_required_column_names_the_entity(spark):
         clean(raw, CONTRACTS["clubs"])
 
 
-def test_rejects_round_trip_and_rerun_replaces_them(spark, tmp_path):
+def test_rejects_round_trip_and_rerun_replaces_them(spark, tmp_path, caplog):
     store = TableStore(spark, str(tmp_path / "wh"))
     # Made-up club rows with awkward text: quotes, commas, line breaks, blanks at the ends.
     awkward = 'x "y", z\nsecond line'
     raw = spark.createDataFrame(
         [(None, awkward, "L1", "  padded  ", "", None), (2, "Brio", "L1", None, "u", None)], CLUBS
     )
-    first = run_stage(store, raw, CONTRACTS["clubs"])
+    with caplog.at_level("INFO", logger="touchline.stage"):
+        first = run_stage(store, raw, CONTRACTS["clubs"])
     assert (first.rejected_rows, first.stage_rows, first.valid_rows) == (1, 1, 1)
+    assert "clubs_stage: 1 rows rejected" in caplog.text
     back = store.read_rejects("clubs", raw.schema).collect()
     assert [tuple(r) for r in back] == [(None, awkward, "L1", "  padded  ", "", None)]
     second = run_stage(store, raw.filter("club_id IS NOT NULL"), CONTRACTS["clubs"])

@@ -8,6 +8,7 @@ read once per output and never counted separately.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ from touchline.plans.contracts import CONTRACTS, ENTITIES
 from touchline.sources.tables import TableStore, source_table
 
 
+LOG = logging.getLogger("touchline.stage")
+
+
 @dataclass(frozen=True)
 class StageRun:
     """What one cleaning run wrote."""
@@ -54,7 +58,15 @@ def run_stage(store: TableStore, raw: DataFrame, contract: Contract, table: str
     rejected = store.quarantine(cleaned.rejects, table.removesuffix("_stage"))
     written = store.overwrite(cleaned.stage, "stage", table)
     valid = int(valid_metrics.get["valid_rows"])
-    return StageRun(contract.entity, table, rejected, valid, written)
+    run = StageRun(contract.entity, table, rejected, valid, written)
+    LOG.info(
+        "%s: %d rows rejected for missing required values, %d repeated keys removed, %d rows kept",
+        table,
+        run.rejected_rows,
+        run.duplicate_rows,
+        run.stage_rows,
+    )
+    return run
 
 
 def reject_counts(raw_tables: dict[str, DataFrame]) -> DataFrame:
