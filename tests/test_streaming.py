@@ -60,3 +60,19 @@ def test_watermarked_dedup_forgets_keys_after_the_lateness(spark, tmp_path):
     ids = sorted(r.game_event_id for r in spark.read.parquet(str(tmp_path / "stage")).collect())
     # The repeat of E1 arrives long after its first row's day closed, so it is kept again.
     assert ids == ["E1", "E1", "E10", "E9"]
+
+
+def test_watermarked_daily_counts_drop_events_after_their_day_closed(spark, tmp_path):
+    day = dt.date(2020, 1, 1)
+
+    def on(offset, i):
+        return event(i, day + dt.timedelta(days=offset))
+
+    # Batch 2 moves the watermark to day 17 (day 20 less three days); in batch 3 an event
+    # of day 1 arrives after its day closed and is dropped, while day 18 is still open.
+    source = write_batches(spark, tmp_path / "raw", [[on(10, 1)], [on(20, 2)], [on(1, 3), on(18, 4), on(18, 4)]])
+    schema = spark.read.parquet(source).schema
+    rows = jobs.watermarked_daily_events(jobs.read_stream(spark, source, schema), lateness="3 days")
+    jobs.start_update_stream(rows, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    counts = {(r.date - day).days: r.events for r in jobs.count_daily_ids(spark, str(tmp_path / "out")).collect()}
+    assert counts == {10: 1, 20: 1, 18: 1}
