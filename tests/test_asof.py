@@ -37,6 +37,7 @@ def test_as_of_by_day_matches_brute_force(spark, same_day, forward):
 
 
 def test_rolling_form_matches_brute_force_with_several_games_a_day(spark):
+    # Appearance rows are made up for the test.
     from touchline.plans.players import rolling_player_form
 
     rng = np.random.default_rng(9)

@@ -62,6 +62,7 @@ def union_find(pairs):
 
 
 def test_components_match_union_find(spark):
+    # Club names here are made up for the test.
     rng = np.random.default_rng(7)
     names = [f"club {i:03d}" for i in range(120)] + ["Ålesund", "ålesund", "Zeta "]
     pairs = [(names[a], names[b]) for a, b in rng.integers(0, len(names), size=(90, 2))]

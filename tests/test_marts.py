@@ -13,6 +13,7 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def stage(spark):
+    # Clubs, players, games and transfers below are made up for the test.
     competitions = spark.createDataFrame(
         [("L1", "Spain"), ("CUP", "International")], "competition_id string, country_name string"
     )

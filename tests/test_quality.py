@@ -12,6 +12,7 @@ from touchline.plans.contracts import CLUB_GAMES_BY_SIDE, CONTRACTS
 from touchline.plans.stage import run_stage
 from touchline.sources.tables import TableStore
 
+# All club, player and event rows in this module are made up for the test.
 CLUBS = "club_id bigint, name string, domestic_competition_id string, coach_name string, url string, extra string"
 
 

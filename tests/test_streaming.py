@@ -5,6 +5,7 @@ import datetime as dt
 from touchline.plans.contracts import CONTRACTS
 from touchline.streaming import jobs
 
+# Match events in this module are made up for the test.
 EVENTS = (
     "game_event_id string, date date, game_id bigint, minute bigint, type string, club_id bigint, "
     "player_id bigint, description string, player_in_id bigint, player_assist_id bigint"
