@@ -189,3 +189,20 @@ def test_exact_median_survives_ties_and_tiny_years(spark):
     got = {r.year: r.median_value for r in valuation_summary_by_year(df, accuracy=100).collect()}
     for year in (2001, 2002, 2003, 2004):
         assert got[year] == float(np.median([v for _, d, v in rows if d.year == year]))
+
+
+def test_approx_teammates_close_to_brute_force(spark, sf001, stage):
+    groups = defaultdict(set)
+    for a in stage["appearances"].select("player_id", "game_id", "player_club_id").collect():
+        groups[(a.game_id, a.player_club_id)].add(a.player_id)
+    mates = defaultdict(set)
+    shared = Counter()
+    for members in groups.values():
+        for p in members:
+            mates[p] |= members - {p}
+            shared[p] += len(members) > 1
+    got = {r.player_id: r for r in reports.approx_teammate_counts(spark, sf001).collect()}
+    assert set(got) == set(mates)
+    for p, others in mates.items():
+        assert got[p].shared_games == shared[p]
+        assert abs(got[p].approx_teammates - len(others)) <= 0.05 * len(others) + 1

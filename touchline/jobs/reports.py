@@ -135,6 +135,10 @@ def player_club_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return players.player_club_spells(*_stage(spark, source_dir, "appearances"))
 
 
+def approx_teammate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return players.approx_teammate_counts(*_stage(spark, source_dir, "appearances"))
+
+
 def approx_distinct_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return players.approx_distinct_players(*_stage(spark, source_dir, "appearances"))
 

@@ -339,3 +339,29 @@ def player_club_spells(appearances: DataFrame) -> DataFrame:
             F.sum("goals").alias("goals"),
         )
     )
+
+
+def approx_teammate_counts(appearances: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per player: an estimate of the distinct team-mates they appeared alongside for
+    the same club in the same game, and the exact number of such shared games.
+
+    Each game-and-club group gets a HyperLogLog sketch of its players; a player's
+    sketches are merged and the estimate, less the player, is reported.  The work
+    is linear in appearance rows: no pairs of players are formed."""
+    members = appearances.select("player_id", "game_id", "player_club_id").distinct()
+    groups = members.groupBy("game_id", "player_club_id").agg(
+        F.hll_sketch_agg("player_id", lg_config_k).alias("sketch"), F.count(F.lit(1)).alias("size")
+    )
+    merged = (
+        members.join(groups, ["game_id", "player_club_id"])
+        .groupBy("player_id")
+        .agg(
+            F.hll_union_agg("sketch", True).alias("sketch"),
+            F.count_if(F.col("size") > 1).alias("shared_games"),
+        )
+    )
+    return merged.select(
+        "player_id",
+        F.greatest(F.hll_sketch_estimate("sketch") - 1, F.lit(0)).cast("bigint").alias("approx_teammates"),
+        "shared_games",
+    )
