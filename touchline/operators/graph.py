@@ -47,7 +47,10 @@ def pagerank(
         F.col("src").alias("node"), "dst", (F.col("w") / F.col("out_w")).alias("p")
     )
     anchors = nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    transition = _cut(steps.unionByName(anchors).repartition(spark.sparkContext.defaultParallelism, "node"))
+    # Partitioned like each round's aggregate output (by node, into the session's shuffle
+    # partitions), so a sort-merge join of the two needs no new shuffle of the edges.
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    transition = _cut(steps.unionByName(anchors).repartition(shuffle_partitions, "node"))
     n = transition.select("node").distinct().count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
