@@ -72,3 +72,12 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == union_find(pairs)
+
+
+def test_pagerank_same_with_and_without_broadcast(spark):
+    edges = [("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("c", "d", 1), ("e", "a", 3)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight bigint")
+    broadcast = {r.node: r.rank for r in pagerank(df).collect()}
+    joined = {r.node: r.rank for r in pagerank(df, broadcast_limit=0).collect()}
+    assert broadcast.keys() == joined.keys()
+    assert all(abs(broadcast[k] - joined[k]) < 1e-12 for k in broadcast)

@@ -27,6 +27,7 @@ def pagerank(
     tolerance: float = 1e-9,
     max_rounds: int = 500,
     rounds_per_check: int = 10,
+    broadcast_limit: int = 64 * 1024 * 1024,
 ) -> DataFrame:
     """PageRank of a weighted directed graph given as ``(src, dst, weight)`` rows.
 
@@ -38,7 +39,11 @@ def pagerank(
     and the node's previous value travels with it.  The largest relative change of
     a round is collected while its state is checkpointed; rounds stop once it is
     below ``tolerance`` (the remaining error is then about ``tolerance / (1 - d)``).
-    Returns ``(node, rank)``."""
+
+    The node count and the average name length are measured first.  When the rank
+    table is then known to be smaller than ``broadcast_limit`` bytes, each round
+    broadcasts it to the edges, which stay where they are; otherwise each round joins
+    the two by node.  Returns ``(node, rank)``."""
     spark = edges.sparkSession
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -51,17 +56,23 @@ def pagerank(
     # partitions), so a sort-merge join of the two needs no new shuffle of the edges.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     transition = _cut(steps.unionByName(anchors).repartition(shuffle_partitions, "node"))
-    n = transition.select("node").distinct().count()
+    sizes = transition.select("node").distinct().agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.length("node")).alias("chars")
+    ).first()
+    n = sizes["n"]
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
+    # Bytes per rank row: the name's UTF-8 bytes (at most four per character) plus the value.
+    small = n * (4 * sizes["chars"] + 32) <= broadcast_limit
     base = (1.0 - damping) / n
     ranks = _cut(transition.select("node").distinct().withColumn("x", F.lit(1.0 / n)))
     done = 0
     while done < max_rounds:
         current = ranks
         for _ in range(rounds_per_check):
+            ranks_side = F.broadcast(current) if small else current
             current = (
-                current.join(transition, "node")
+                transition.join(ranks_side, "node")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(
                     (F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"),
