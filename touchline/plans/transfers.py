@@ -87,9 +87,15 @@ def transfer_paths(transfers: DataFrame) -> DataFrame:
     )
 
 
+def keyed_club_names(clubs: DataFrame, key: str = "key") -> DataFrame:
+    """Clubs with the name key of their name, normalised once per distinct name text."""
+    names = clubs.select("name").distinct().withColumn(key, name_key(F.col("name")))
+    return clubs.select("club_id", "name").join(names, "name")
+
+
 def unique_name_keys(clubs: DataFrame) -> DataFrame:
     """Club name keys (NFKC, trimmed, case-folded) held by exactly one club id."""
-    keyed = clubs.select("club_id", name_key(F.col("name")).alias("key"))
+    keyed = keyed_club_names(clubs)
     return (
         keyed.groupBy("key")
         .agg(F.count_distinct("club_id").alias("ids"), F.min("club_id").alias("club_id"))
@@ -150,7 +156,7 @@ def transfer_flows_between_countries(transfers: DataFrame, clubs: DataFrame, com
 def club_name_collisions(clubs: DataFrame) -> DataFrame:
     """Name keys (NFKC, trimmed, case-folded) shared by two or more club ids, with the
     ids and the number of distinct spellings."""
-    keyed = clubs.select("club_id", "name", name_key(F.col("name")).alias("name_key"))
+    keyed = keyed_club_names(clubs, "name_key")
     return (
         keyed.groupBy("name_key")
         .agg(
