@@ -130,9 +130,8 @@ def clean(df: DataFrame, contract: Contract, valid_metrics: Observation | None =
     With ``valid_metrics``, the number of valid rows (before dedup) is collected
     into that observation while the stage rows are computed."""
     check_columns(df, contract)
-    bad = missing_value(df, contract.required)
-    rejects = df.filter(bad)
-    valid = df.filter(~bad)
+    rejects = reject_null_keys(df, contract.required)
+    valid = drop_null_keys(df, contract.required)
     if valid_metrics is not None:
         valid = valid.observe(valid_metrics, F.count(F.lit(1)).alias("valid_rows"))
     kept = dedup_by_key(valid, contract.key) if contract.key else valid
