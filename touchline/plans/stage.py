@@ -79,15 +79,22 @@ def duplicate_keys(raw: DataFrame, contract: Contract) -> DataFrame:
     """Repeated keys among the valid rows of ``raw``, split into exact copies and
     conflicting versions.
 
-    Rows are first grouped by every column (so identical copies collapse, NULL
-    matching NULL and NaN matching NaN), then by key; both are partial
-    aggregates, so no key's rows are gathered in one place."""
+    Keys are counted first (a partial aggregate over the key columns only); whole
+    rows are compared only for keys that repeat, by grouping those rows by every
+    column (NULL matches NULL, NaN matches NaN), so rows of unique keys never move
+    with all their columns."""
+    key = list(contract.key)
     valid = raw.filter(~missing_value(raw, contract.required))
-    versions = valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = versions.groupBy(*contract.key).agg(
-        F.sum("copies").alias("n"), F.count(F.lit(1)).alias("versions")
+    per_key = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_key.filter(F.col("n") > 1).select(*key)
+    versions = (
+        valid.join(repeated, key, "left_semi")
+        .groupBy(*valid.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("versions"))
     )
-    totals = per_key.agg(
+    totals = per_key.join(versions, key, "left").agg(
         F.sum("n").alias("valid_rows"),
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
         F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
