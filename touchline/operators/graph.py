@@ -111,7 +111,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     for _ in range(max_rounds):
         grown = _cut(_small_star(_large_star(links)))
-        same = grown.exceptAll(links).isEmpty() and links.exceptAll(grown).isEmpty()
+        # Both edge sets are distinct, so equal sizes and one containment mean equality.
+        same = grown.count() == links.count() and grown.exceptAll(links).isEmpty()
         links = grown
         if same:
             break
