@@ -20,8 +20,8 @@ from touchline.llm.words import WordHashes, ngrams
 BUCKETS = 2**14
 #: Most documents that define trusted text.
 TRUSTED_DOCUMENTS = 100_000
-#: A text is dropped when its n-grams are on average e^0.25 times rarer in trusted text.
-LEAST_SCORE = -0.25
+#: A text is dropped when its n-grams are on average a tenth rarer in trusted text.
+LEAST_SCORE = -0.1
 
 
 def _buckets(words: list[bytes], hashes: WordHashes) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Toxicity scores from a chain of linear classifiers.
 
-The categories are predicted one after the other.  Each model is a logistic regression over hashed
-words that also sees the probabilities of the categories before it.  For training, those
+The categories are predicted one after the other.  Each model is a logistic regression over those
+hashed words that a chi-square test ties to its category, and it also sees the probabilities of the categories before it.  For training, those
 probabilities come from models that did not see the document (out-of-fold), so later models learn
 how far to trust them on new text."""
 
@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from touchline.llm.shared import load, stored
 
 WORD_FEATURES = 2**17
 FOLDS = 3
+#: Chance that any word without a tie to the category is chosen.
+CHANCE = 1e-6
 #: Most labelled documents the chain is fitted on.
 LABELLED_DOCUMENTS = 20_000
 
@@ -32,16 +35,13 @@ def _words(docs: DataFrame) -> DataFrame:
     return hashed.transform(tokens).drop("_text", "_tokens")
 
 
-def _with_inputs(df: DataFrame, earlier: list[str]) -> DataFrame:
-    """Adds ``_inputs``: the words and the probabilities of the earlier categories."""
-    return VectorAssembler(inputCols=["_words", *(f"_p_{c}" for c in earlier)], outputCol="_inputs").transform(df)
-
-
-def _predict(df: DataFrame, model: LogisticRegressionModel, category: str) -> DataFrame:
-    scored = model.transform(df)
-    return scored.withColumn(f"_p_{category}", vector_to_array("_probability")[1]).drop(
-        "_raw", "_probability", "_prediction"
-    )
+def _predict(df: DataFrame, model: PipelineModel | float, category: str) -> DataFrame:
+    """Adds the probability of a category."""
+    name = f"_p_{category}"
+    if isinstance(model, float):
+        return df.withColumn(name, F.lit(model))
+    scored = model.transform(df).withColumn(name, vector_to_array("_probability")[1])
+    return scored.drop("_chosen", "_inputs", "_raw", "_probability", "_prediction")
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class ToxicityChain:
     """Fitted models by category, in chain order.  A category that has only one label value in the
     training rows has that value (0 or 1) in place of a model."""
 
-    models: Mapping[str, LogisticRegressionModel | float]
+    models: Mapping[str, PipelineModel | float]
 
     def score(self, docs: DataFrame, carry: list[str]) -> DataFrame:
         """A row for every row of ``docs``: ``doc`` (struct of the ``carry`` columns) and a
@@ -57,16 +57,10 @@ class ToxicityChain:
         df = _words(docs.select(F.struct(*[F.col(c) for c in carry]).alias("doc"), "text")).drop("text")
         earlier: list[str] = []
         for category, model in self.models.items():
-            df = self._next(df, category, model, earlier)
+            df = _predict(df, model, category)
             earlier.append(category)
         return df.select("doc", F.struct(*[F.col(f"_p_{c}").alias(c) for c in earlier]).alias("probability"))
 
-    @staticmethod
-    def _next(df: DataFrame, category: str, model: LogisticRegressionModel | float, earlier: list[str]) -> DataFrame:
-        if isinstance(model, float):
-            return df.withColumn(f"_p_{category}", F.lit(model))
-        return _predict(_with_inputs(df, earlier), model, category).drop("_inputs")
-
 
 def fit_chain(labelled: DataFrame, categories: Mapping[str, Column], folds: int = FOLDS) -> ToxicityChain:
     """Fit the chain on ``labelled`` (``doc_id``, ``text`` and what the ``categories`` read).
@@ -81,32 +75,39 @@ def fit_chain(labelled: DataFrame, categories: Mapping[str, Column], folds: int
         )
     ).drop("text")
     rows = stored(rows)
-    models: dict[str, LogisticRegressionModel | float] = {}
+    models: dict[str, PipelineModel | float] = {}
     names = list(categories)
     for name in names:
-        inputs = _with_inputs(rows, list(models))
-        fitted = _fit(inputs, name)
+        fitted = _fit(rows, name, list(models))
         if name != names[-1]:
             held_out = None
             for fold in range(folds):
-                rest = _fit(inputs.filter(F.col("_fold") != fold), name)
-                part = ToxicityChain._next(rows.filter(F.col("_fold") == fold), name, rest, list(models))
+                rest = _fit(rows.filter(F.col("_fold") != fold), name, list(models))
+                part = _predict(rows.filter(F.col("_fold") == fold), rest, name)
                 held_out = part if held_out is None else held_out.unionByName(part)
             rows = stored(held_out)
         models[name] = fitted
     return ToxicityChain(models)
 
 
-def _fit(rows: DataFrame, category: str) -> LogisticRegressionModel | float:
+def _fit(rows: DataFrame, category: str, earlier: list[str]) -> PipelineModel | float:
     label = f"_is_{category}"
     seen = rows.agg(F.min(label).alias("low"), F.max(label).alias("high")).first()
     if seen["low"] == seen["high"]:
         return float(seen["low"] or 0.0)
+    choice = UnivariateFeatureSelector(
+        featuresCol="_words", outputCol="_chosen", labelCol=label, selectionMode="fwe"
+    ).setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE)
+    chosen = choice.fit(rows)
+    inputs = VectorAssembler(inputCols=["_chosen", *(f"_p_{c}" for c in earlier)], outputCol="_inputs")
+    if not chosen.selectedFeatures and not earlier:
+        return float(rows.agg(F.avg(label)).first()[0])
     regression = LogisticRegression(
-        featuresCol="_inputs", labelCol=label, regParam=0.01, maxIter=40,
+        featuresCol="_inputs", labelCol=label, regParam=0.001, maxIter=40,
         rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction",
     )
-    return regression.fit(rows)
+    model = regression.fit(inputs.transform(chosen.transform(rows)))
+    return PipelineModel([chosen, inputs, model])
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
