@@ -6,8 +6,9 @@ shingles is cut into groups of parts, more groups than the allowed differences c
 least one group, then, all parts but ``SPARE`` are equal, and one signature per subset of parts is
 bound to be shared.  No linked pair is missed.
 
-Documents that share a signature are gathered around the smallest of them (the hub) and compared
-there exactly, on their whole sets.  A comparison stops as soon as two documents are known to be
+Documents that share a signature are gathered around the smallest of them (the hub).  Short sketches
+go there first; they rule out, without error, documents that can link to nobody.  The rest are compared
+exactly, on their whole sets.  A comparison stops as soon as two documents are known to be
 connected, so a large group of near copies yields a spanning tree and not all of its pairs.  Exact
 copies count as one set throughout."""
 
@@ -33,6 +34,8 @@ BAND = 1.6
 #: Shingles of a hub's documents that are compared in one task; larger groups are compared by
 #: pairs of blocks of that size.
 BLOCK_SHINGLES = 1_000_000
+#: The same for sketches, in documents.
+BLOCK_SKETCHES = 10_000
 #: Bits of the sketch that rules out most pairs before their sets are compared.
 SKETCH_BITS = 1024
 #: Sets whose signatures a task remembers having sent.
@@ -99,17 +102,32 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Parity of the number of elements that fall on each of the sketch's bits.  Sketches differ in at
+    most as many bits as the sets differ in elements."""
+    counts = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(bool))
+
+
+def close_to(i: int, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sets before the ``i``-th that may link to it by their sketches, and how far apart those are."""
+    apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(1, dtype=np.int64)
+    close = np.flatnonzero(apart <= (100 - percent) * (sizes[:i] + sizes[i]) // (100 + percent))
+    return close, apart[close]
+
+
 def _signed(words: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         sent: set[int] = set()
         for batch in batches:
-            sizes, sets, signed = [], [], []
+            sizes, sets, sketches, signed = [], [], [], []
             for text in batch.column("text").to_pylist():
                 elements = shingles(text or "", words, hashes)
                 this = set_id(elements) if len(elements) else None
                 sizes.append(len(elements))
                 sets.append(this)
+                sketches.append(sketch(elements).tobytes())
                 # Copies met again in this task need no second set of signatures.
                 signed.append(np.empty(0, np.int64) if this is None or this in sent else signatures(elements, percent).view(np.int64))
                 if len(sent) >= REMEMBERED:
@@ -121,9 +139,10 @@ def _signed(words: int, percent: int):
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(sets, pa.int64()),
+                    pa.array(sketches, pa.binary()),
                     pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *signed])),
                 ],
-                names=["doc_id", "n_shingles", "node", "signatures"],
+                names=["doc_id", "n_shingles", "node", "sketch", "signatures"],
             )
 
     return sign
@@ -180,24 +199,49 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
     links = []
     sizes = np.array([len(s) for s in sets])
-    # The sketch holds the parity of the elements in each of its bits, so sketches differ in at most
-    # as many bits as the sets differ in elements.
-    sketches = np.stack(
-        [
-            np.packbits((np.bincount(s.view(np.uint64) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).astype(bool))
-            for s in sets
-        ]
-    ).view(np.uint64)
+    sketches = np.stack([sketch(s.view(np.uint64)) for s in sets]).view(np.uint64)
     for i in range(1, len(sets)):
-        apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(1, dtype=np.int64)
-        close = np.flatnonzero(apart <= (100 - percent) * (sizes[:i] + sizes[i]) // (100 + percent))
-        for j in close[np.argsort(apart[close], kind="stable")].tolist():
+        close, apart = close_to(i, sketches, sizes, percent)
+        for j in close[np.argsort(apart, kind="stable")].tolist():
             if top(i) != top(j) and similar(sets[i], sets[j], percent):
                 root[top(i)] = top(j)
                 links.append((i, j))
     return links
 
 
+def _partnered(percent: int):
+    """Pass on the documents of each hub that may link to another there; rows arrive sorted by hub and
+    block pair."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+
+        def passed(group: pa.RecordBatch) -> pa.RecordBatch:
+            sizes = group.column("n_shingles").to_numpy()
+            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+            partnered = np.zeros(len(sizes), bool)
+            for i in range(1, len(sizes)):
+                close, _ = close_to(i, sketches, sizes, percent)
+                partnered[close] = True
+                partnered[i] |= len(close) > 0
+            return group.select(["hub", "node"]).filter(pa.array(partnered))
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()[0]
+            keys = np.stack([table.column(n).to_numpy().astype(np.int64) for n in ("hub", "low", "high")])
+            starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist()]
+            for start, end in zip(starts, starts[1:], strict=False):
+                if end - start > 1:
+                    yield passed(table.slice(start, end - start))
+            waiting = [table.slice(starts[-1])]
+        if waiting:
+            yield passed(waiting[0])
+
+    return compare
+
+
 def _compared(percent: int):
     """Compare the sets of each hub; rows arrive sorted by hub and block pair."""
 
@@ -234,7 +278,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     signed = stored(
         docs.select("doc_id", "text").mapInArrow(
             _signed(words, percent),
-            docs.select("doc_id").schema.add("n_shingles", "long").add("node", "long").add("signatures", ArrayType(LongType())),
+            docs.select("doc_id").schema.add("n_shingles", "long").add("node", "long").add("sketch", "binary").add("signatures", ArrayType(LongType())),
         )
     )
     signed = signed.withColumn("node", F.when(F.col("doc_id").isNotNull(), F.col("node")))
@@ -249,10 +293,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
     around = stored(around)
     members = around.unionByName(around.select("hub", F.col("hub").alias("node")).distinct())
-    sets = prints.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
+    sets = signed.filter("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    )
+    sketched = members.join(sets, "node").join(
+        members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SKETCHES).cast("int").alias("blocks")), "hub"
+    )
+    own = F.pmod("node", "blocks").cast("int")
+    partnered = (
+        sketched.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .filter((F.col("other") != own) | (F.col("blocks") == 1))
+        .select("hub", F.least("other", own).alias("low"), F.greatest("other", own).alias("high"), "node", "n_shingles", "sketch")
+        .repartition("hub", "low", "high")
+        .sortWithinPartitions("hub", "low", "high", "node")
+        .mapInArrow(_partnered(percent), "hub long, node long")
+        .distinct()
     )
-    members = stored(members.join(sets, "node"))
+    members = stored(partnered.join(sets.drop("sketch"), "node"))
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     wanted = (
         members.join(blocks, "hub")
