@@ -74,10 +74,10 @@ def test_components_match_union_find(spark):
     assert got == union_find(pairs)
 
 
-def test_pagerank_same_with_and_without_broadcast(spark):
-    edges = [("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("c", "d", 1), ("e", "a", 3)]
-    df = spark.createDataFrame(edges, "src string, dst string, weight bigint")
-    broadcast = {r.node: r.rank for r in pagerank(df).collect()}
-    joined = {r.node: r.rank for r in pagerank(df, broadcast_limit=0).collect()}
-    assert broadcast.keys() == joined.keys()
-    assert all(abs(broadcast[k] - joined[k]) < 1e-12 for k in broadcast)
+def test_graph_loops_raise_when_they_do_not_converge(spark):
+    path = [(f"path {i:02d}", f"path {i + 1:02d}", 1) for i in range(40)]
+    df = spark.createDataFrame(path, "src string, dst string, weight bigint")
+    with pytest.raises(RuntimeError, match="not converged"):
+        connected_components(df.select("src", "dst"), max_rounds=1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        pagerank(df, max_rounds=1, rounds_per_check=1)

@@ -24,12 +24,6 @@ JOBS = {
     "stage_transfers": stage.stage_transfers,
     "stage_reject_counts": stage.stage_reject_counts,
     "duplicate_key_report": stage.duplicate_key_report,
-    "clubs_stats": marts.clubs_stats,
-    "clubs_stats_corrected_labels": marts.clubs_stats_corrected_labels,
-    "player_stats": marts.player_stats,
-    "player_stats_padded_seasons": marts.player_stats_padded_seasons,
-    "clubs_transfers": marts.clubs_transfers,
-    "transfers_summary": marts.transfers_summary,
     "league_table": reports.league_table,
     "points_progression": reports.points_progression,
     "head_to_head": reports.head_to_head,

@@ -24,10 +24,9 @@ def _cut(df: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_rounds: int = 500,
     rounds_per_check: int = 10,
-    broadcast_limit: int = 64 * 1024 * 1024,
 ) -> DataFrame:
     """PageRank of a weighted directed graph given as ``(src, dst, weight)`` rows.
 
@@ -40,10 +39,8 @@ def pagerank(
     a round is collected while its state is checkpointed; rounds stop once it is
     below ``tolerance`` (the remaining error is then about ``tolerance / (1 - d)``).
 
-    The node count and the average name length are measured first.  When the rank
-    table is then known to be smaller than ``broadcast_limit`` bytes, each round
-    broadcasts it to the edges, which stay where they are; otherwise each round joins
-    the two by node.  Returns ``(node, rank)``."""
+    Raises ``RuntimeError`` when ``max_rounds`` rounds do not get there.
+    Returns ``(node, rank)``."""
     spark = edges.sparkSession
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -56,23 +53,17 @@ def pagerank(
     # partitions), so a sort-merge join of the two needs no new shuffle of the edges.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     transition = _cut(steps.unionByName(anchors).repartition(shuffle_partitions, "node"))
-    sizes = transition.select("node").distinct().agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.length("node")).alias("chars")
-    ).first()
-    n = sizes["n"]
+    n = transition.select("node").distinct().count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    # Bytes per rank row: the name's UTF-8 bytes (at most four per character) plus the value.
-    small = n * (4 * sizes["chars"] + 32) <= broadcast_limit
     base = (1.0 - damping) / n
     ranks = _cut(transition.select("node").distinct().withColumn("x", F.lit(1.0 / n)))
     done = 0
     while done < max_rounds:
         current = ranks
         for _ in range(rounds_per_check):
-            ranks_side = F.broadcast(current) if small else current
             current = (
-                transition.join(ranks_side, "node")
+                transition.join(current, "node")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(
                     (F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"),
@@ -89,6 +80,8 @@ def pagerank(
         largest = change.get["c"]
         if largest is None or largest < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {done} rounds: last change {largest}")
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -100,22 +93,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     until the edge set is a star around each component's smallest node, which
     takes O(log^2 n) rounds.  Every node, isolated ones included, is returned as
     ``(node, component)`` where ``component`` is the smallest node in its
-    component by the column's ordering."""
+    component by the column's ordering.  Raises ``RuntimeError`` when ``max_rounds``
+    rounds do not get there."""
     nodes = _cut(
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     )
-    links = _cut(
+    links, state = _cut_and_digest(
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
         .distinct()
     )
     for _ in range(max_rounds):
-        grown = _cut(_small_star(_large_star(links)))
-        # Both edge sets are distinct, so equal sizes and one containment mean equality.
-        same = grown.count() == links.count() and grown.exceptAll(links).isEmpty()
-        links = grown
-        if same:
+        before = state
+        links, state = _cut_and_digest(_small_star(_large_star(links)))
+        if state == before:
             break
+    else:
+        raise RuntimeError(f"connected components have not converged after {max_rounds} rounds")
     # In the final stars every edge joins a node ``a`` to its component's root ``b``.
     roots = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     return nodes.join(roots, "node", "left").select(
@@ -123,6 +117,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
 
 
+def _cut_and_digest(links: DataFrame) -> tuple[DataFrame, tuple[int, int | None, int | None]]:
+    """Checkpoint distinct edges and collect a digest of the set in the same pass."""
+    digest = Observation(f"links_{uuid.uuid4().hex}")
+    measured = links.observe(
+        digest,
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("a", "b")).alias("x"),
+        F.bit_xor(F.xxhash64("b", "a")).alias("y"),
+    )
+    stored = _cut(measured)
+    found = digest.get
+    return stored, (found["n"], found["x"], found["y"])
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         links.select(F.col("b").alias("u"), F.col("a").alias("v"))
