@@ -52,7 +52,8 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, most: int = TRUSTED_DOCU
         .orderBy(F.xxhash64("id"), "id").limit(most)
     )
     # At most `most` ids, so broadcasting them is safe at any size of the corpus.
-    marked = docs.filter(F.col("text").isNotNull()).join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left")
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull())
+    marked = texts.join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left")
     counts = (
         marked.select("text", F.col("id").isNotNull().alias("trusted"))
         .mapInArrow(_count, "bucket long, corpus long, trusted long")

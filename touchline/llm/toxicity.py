@@ -7,6 +7,7 @@ how far to trust them on new text."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.shared import load, stored
+from touchline.sources.tables import checkpoint_dir
 
 WORD_FEATURES = 2**17
 FOLDS = 3
@@ -107,7 +109,11 @@ def _fit(rows: DataFrame, category: str, earlier: list[str]) -> PipelineModel |
         rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction",
     )
     model = regression.fit(inputs.transform(chosen.transform(rows)))
-    return PipelineModel([chosen, inputs, model])
+    # A fitted model drags its training summary, and with it the session, into every task; one that is
+    # read back does not.
+    path = f"{checkpoint_dir(rows.sparkSession)}/{uuid.uuid4().hex}"
+    PipelineModel([chosen, inputs, model]).save(path)
+    return PipelineModel.load(path)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
@@ -119,7 +125,7 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED_
         .limit(most)
     )
     # At most `most` short rows, so broadcasting them is safe at any size of the corpus.
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("doc_id", "text", "quality", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("doc_id", "text", "quality", "toxic")
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
