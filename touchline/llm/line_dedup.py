@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import load, stored
+from touchline.llm.shared import load, new_path, remove, stored
 
 LINES = "high long, low long, doc_id long, version long, lines array<int>"
 
@@ -166,11 +166,13 @@ def keep_bitmaps(docs: DataFrame, least_chars: int = 40, least_docs: int = 5) ->
     lines = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
     )
-    lines = stored(lines.mapInArrow(_long_lines(least_chars), LINES))
+    spark, unsorted = docs.sparkSession, new_path(docs.sparkSession)
+    lines = stored(lines.mapInArrow(_long_lines(least_chars), LINES), unsorted)
     # Partitions are cut by line and document, so a line that very many documents hold spans several.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col("high"), F.col("low"), F.col("doc_id").desc()]
     ranged = lines.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys, "version").checkpoint()
+    remove(spark, unsorted)
     edges = ranged.mapInArrow(_edges, "part int, high long, low long, holders long").collect()
     spread: dict[tuple[int, int], tuple[int, int]] = {}
     crossing: dict[tuple[int, int], int] = {}

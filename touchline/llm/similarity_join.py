@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from touchline.llm.shared import load, stored
 from touchline.llm.words import WordHashes, mixed, ngrams
@@ -40,6 +39,8 @@ BLOCK_SKETCHES = 10_000
 SKETCH_BITS = 1024
 #: Sets whose signatures a task remembers having sent.
 REMEMBERED = 200_000
+#: Texts whose signatures are sent on together.
+TOGETHER = 500
 
 
 def shingles(text: str, words: int, hashes: WordHashes) -> np.ndarray:
@@ -72,6 +73,16 @@ def _band_end(band: int) -> int:
     return size
 
 
+def _needed(size: int, percent: int) -> int:
+    """Groups of parts that a pair whose smaller set has ``size`` elements cannot spoil all."""
+    return most_apart(size, 100 * size // percent, percent) // (SPARE + 1) + 1
+
+
+def _spared(needed):
+    """Groups to sign so that ``needed`` of them hold enough elements, as a rule."""
+    return needed + needed // 8 + 1
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set.  Any two different sets with a similarity of at least ``percent`` per cent
     share one."""
@@ -81,24 +92,25 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     found = []
     # A pair is compared in the band of its smaller set, so a set also goes to the bands of the
     # smaller sets that it could link to.
-    for at in range(_band(-(-percent * size // 100)), _band(size) + 1):
-        smaller = _band_end(at)
-        apart = most_apart(smaller, 100 * smaller // percent, percent)
-        needed = apart // (SPARE + 1) + 1
-        groups = needed + needed // 8 + 1
+    smallest = -(-percent * size // 100)
+    for at in range(_band(smallest), _band(size) + 1):
+        groups = _spared(_needed(_band_end(at), percent))
         values = mixed(elements + np.uint64(at))
         part = (values % np.uint64(groups * PARTS)).astype(np.int64)
         sums = np.zeros(groups * PARTS, np.uint64)
         np.add.at(sums, part, mixed(values))
-        sums = sums.reshape(groups, PARTS)
         filled = np.bincount(part, minlength=groups * PARTS).reshape(groups, PARTS) > 0
-        # A subset of empty parts says nothing, and is left out as long as enough other groups remain
-        # for one of them to be equal.
-        spread = (filled.sum(1) > SPARE).sum() < needed
+        # The smaller set of a pair decides how many groups, from the first on, the pair has to share.
+        needed = np.arange(_needed(smallest, percent), _needed(min(_band_end(at), size), percent) + 1)
+        signed = _spared(needed[-1])
+        sums, telling = sums.reshape(groups, PARTS)[:signed], np.cumsum(filled.sum(1) > SPARE)
+        # A subset of empty parts says nothing, and is left out as long as enough other groups remain,
+        # whatever the partner's size, for one of them to be equal.
+        spread = (telling[_spared(needed) - 1] < needed).any()
         for n, subset in enumerate(combinations(range(PARTS), PARTS - SPARE)):
-            place = np.uint64(at * 64 + n) + (np.arange(groups, dtype=np.uint64) << np.uint64(32))
+            place = np.uint64(at * 64 + n) + (np.arange(signed, dtype=np.uint64) << np.uint64(32))
             signature = mixed(sums[:, subset].sum(1) + mixed(place))
-            found.append(signature if spread else signature[filled[:, subset].any(1)])
+            found.append(signature if spread else signature[filled[:signed, subset].any(1)])
     return np.concatenate(found)
 
 
@@ -116,34 +128,52 @@ def close_to(i: int, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> t
     return close, apart[close]
 
 
+def _described(words: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingles(text or "", words, hashes) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array(map(len, sets), pa.int64()),
+                    pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+                ],
+                names=["doc_id", "n_shingles", "node", "sketch"],
+            )
+
+    return describe
+
+
 def _signed(words: int, percent: int):
+    """Send every signature of each text on its own, with the identity of the text's set."""
+
+    def gathered(nodes: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        each = np.repeat(np.array(nodes, np.int64), [len(f) for f in found])
+        both = [pa.array(each), pa.array(np.concatenate([np.empty(0, np.int64), *found]))]
+        return pa.RecordBatch.from_arrays(both, names=["node", "signature"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         sent: set[int] = set()
         for batch in batches:
-            sizes, sets, sketches, signed = [], [], [], []
+            nodes: list[int] = []
+            found: list[np.ndarray] = []
             for text in batch.column("text").to_pylist():
                 elements = shingles(text or "", words, hashes)
-                this = set_id(elements) if len(elements) else None
-                sizes.append(len(elements))
-                sets.append(this)
-                sketches.append(sketch(elements).tobytes())
                 # Copies met again in this task need no second set of signatures.
-                signed.append(np.empty(0, np.int64) if this is None or this in sent else signatures(elements, percent).view(np.int64))
+                if not len(elements) or (node := set_id(elements)) in sent:
+                    continue
                 if len(sent) >= REMEMBERED:
                     sent.clear()
-                sent.add(this)
-            ends = np.cumsum([0, *map(len, signed)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(sets, pa.int64()),
-                    pa.array(sketches, pa.binary()),
-                    pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *signed])),
-                ],
-                names=["doc_id", "n_shingles", "node", "sketch", "signatures"],
-            )
+                sent.add(node)
+                nodes.append(node)
+                found.append(signatures(elements, percent).view(np.int64))
+                if len(nodes) == TOGETHER:
+                    yield gathered(nodes, found)
+                    nodes, found = [], []
+            yield gathered(nodes, found)
 
     return sign
 
@@ -275,25 +305,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     and ``component_id``, the smallest ``doc_id`` that links lead to.  A document without words is
     linked with nothing, and neither is one without an id.  Repeated rows are returned as often as they
     occur."""
-    signed = stored(
-        docs.select("doc_id", "text").mapInArrow(
-            _signed(words, percent),
-            docs.select("doc_id").schema.add("n_shingles", "long").add("node", "long").add("sketch", "binary").add("signatures", ArrayType(LongType())),
+    texts = docs.select("doc_id", "text")
+    described = stored(
+        texts.mapInArrow(
+            _described(words), docs.select("doc_id").schema.add("n_shingles", "long").add("node", "long").add("sketch", "binary")
         )
-    )
-    signed = signed.withColumn("node", F.when(F.col("doc_id").isNotNull(), F.col("node")))
-    prints = signed.select("doc_id", "n_shingles", "node")
+    ).withColumn("node", F.when(F.col("doc_id").isNotNull(), F.col("node")))
+    prints = described.select("doc_id", "n_shingles", "node")
+    # Signatures take more room than texts, so they go straight to where they meet and are not stored.
     sharing = Window.partitionBy("signature")
     around = (
-        signed.filter("node is not null")
-        .select("node", F.explode("signatures").alias("signature"))
+        texts.filter("doc_id is not null")
+        .mapInArrow(_signed(words, percent), "node long, signature long")
         .select("node", F.min("node").over(sharing).alias("hub"))
         .filter("node != hub")
         .distinct()
     )
     around = stored(around)
     members = around.unionByName(around.select("hub", F.col("hub").alias("node")).distinct())
-    sets = signed.filter("node is not null").groupBy("node").agg(
+    sets = described.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
     sketched = members.join(sets, "node").join(
