@@ -1,25 +1,24 @@
 """Toxicity scores from a chain of linear classifiers.
 
 The categories are predicted one after the other.  Each model is a logistic regression over those
-hashed words that a chi-square test ties to its category, and it also sees the probabilities of the categories before it.  For training, those
-probabilities come from models that did not see the document (out-of-fold), so later models learn
-how far to trust them on new text."""
+hashed words that a chi-square test ties to its category, and it also sees the probabilities of the
+categories before it.  For training, those probabilities come from models that did not see the
+document (out-of-fold), so later models learn how far to trust them on new text."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import load, stored
-from touchline.sources.tables import checkpoint_dir
+from touchline.llm.shared import load, new_path, stored
 
 WORD_FEATURES = 2**17
 FOLDS = 3
@@ -97,23 +96,39 @@ def _fit(rows: DataFrame, category: str, earlier: list[str]) -> PipelineModel |
     seen = rows.agg(F.min(label).alias("low"), F.max(label).alias("high")).first()
     if seen["low"] == seen["high"]:
         return float(seen["low"] or 0.0)
-    choice = UnivariateFeatureSelector(
-        featuresCol="_words", outputCol="_chosen", labelCol=label, selectionMode="fwe"
-    ).setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE)
-    chosen = choice.fit(rows)
-    inputs = VectorAssembler(inputCols=["_chosen", *(f"_p_{c}" for c in earlier)], outputCol="_inputs")
-    if not chosen.selectedFeatures and not earlier:
+    chosen = _tied_words(rows, label)
+    if not chosen and not earlier:
         return float(rows.agg(F.avg(label)).first()[0])
+    words = [VectorSlicer(inputCol="_words", outputCol="_chosen", indices=chosen)] if chosen else []
+    seen_before = [f"_p_{c}" for c in earlier]
+    inputs = [*words, VectorAssembler(inputCols=["_chosen"] * len(words) + seen_before, outputCol="_inputs")]
     regression = LogisticRegression(
         featuresCol="_inputs", labelCol=label, regParam=0.001, maxIter=40,
         rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction",
     )
-    model = regression.fit(inputs.transform(chosen.transform(rows)))
+    model = regression.fit(PipelineModel(inputs).transform(rows))
     # A fitted model drags its training summary, and with it the session, into every task; one that is
     # read back does not.
-    path = f"{checkpoint_dir(rows.sparkSession)}/{uuid.uuid4().hex}"
-    PipelineModel([chosen, inputs, model]).save(path)
-    return PipelineModel.load(path)
+    path = new_path(rows.sparkSession)
+    model.save(path)
+    return PipelineModel([*inputs, LogisticRegressionModel.load(path)])
+
+
+def _tied_words(rows: DataFrame, label: str) -> list[int]:
+    """Hashed words that a chi-square test (one degree of freedom) ties to the label."""
+    total = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(label).alias("labelled")).first()
+    n, labelled = float(total["rows"]), total["labelled"]
+    counts = (
+        rows.select(label, F.explode(F.unwrap_udt("_words")["indices"]).alias("word"))
+        .groupBy("word")
+        .agg(F.sum(label).alias("both"), F.count(F.lit(1)).cast("double").alias("holders"))
+    )
+    spread = F.col("holders") * (n - F.col("holders")) * labelled * (n - labelled)
+    statistic = n * F.pow(n * F.col("both") - F.col("holders") * labelled, 2) / spread
+    least = NormalDist().inv_cdf(CHANCE / WORD_FEATURES / 2) ** 2
+    tied = counts.filter((F.col("holders") < n) & (statistic > least)).select("word")
+    # There are at most WORD_FEATURES of them.
+    return sorted(r["word"] for r in tied.collect())
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
