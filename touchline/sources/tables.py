@@ -168,7 +168,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Run ``sql`` with each DataFrame of ``tables`` visible as a temporary view."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run ``sql``, in which ``{name}`` stands for the DataFrame of that name in ``tables``.
+
+    Spark gives each one a view of its own and drops it afterwards, so no view of the session is
+    replaced."""
+    return spark.sql(sql, **tables)
