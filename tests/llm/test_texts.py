@@ -92,6 +92,20 @@ def test_article_of_pages_without_semantic_markup(spark):
     assert texts == Counter([*want, (6, ""), (7, ""), (8, "only < one"), (8, "plain")])
 
 
+def article_texts(spark, bodies):
+    """Texts found on made-up pages of one host with these bodies."""
+    rows = [(i, f"https://c.example.com/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"])
+    return [r.text for r in found.orderBy("doc.page_id").collect()]
+
+
+@pytest.mark.parametrize("element", ["ul", "table", "section", "div"])
+def test_containers_on_some_pages_are_content_of_the_article(spark, element):
+    inner = [f"<{element}><p>Inner text {i}</{element}>" if i % 2 else "" for i in range(6)]
+    texts = article_texts(spark, [f"<article><h1>Head {i}</h1><p>Start {i}</p>{x}<p>End {i}</article>" for i, x in enumerate(inner)])
+    assert texts == [f"Head {i}\n\nStart {i}\n\n" + (f"Inner text {i}\n\n" if i % 2 else "") + f"End {i}" for i in range(6)]
+
+
 @pytest.mark.parametrize("table", ["documents", "none"])
 def test_stages_keep_the_columns(spark, sf001, documents, table):
     docs = documents[0] if table == "documents" else documents[0].limit(0)

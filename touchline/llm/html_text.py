@@ -1,10 +1,10 @@
 """Main text of web pages, found through the template that the pages of a host share.
 
-The container elements of a page are its tokens.  A token's occurrence vector says how often it stands
-on each page of the host; tokens with the same vector form an equivalence class.  Classes of several
-tokens that stand once on each of their pages are the host's page templates: nested frames around
-slots.  In each template the slot that holds the article is the innermost one that still has nearly all
-of the running text.  Vectors are compared by a hash that sums over pages, so no host's pages are ever
+The container elements of a page are its tokens.  A container that most pages of the host have, always
+with the same text while the articles differ, is part of the host's template.  All other text that is not
+set aside belongs to the page itself, and the innermost container that holds all of it is the slot of the
+article.  Lists, tables and sections inside that slot are its content, however they are spread over the
+host's pages.  Texts are compared by the least and greatest of their hashes, so no host's pages are ever
 gathered, however many it has."""
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.shared import load, stored
@@ -45,15 +46,17 @@ ASIDE_WORDS = re.compile(
     r"search|login|signup|subscribe|widget|contentinfo|complementary)(?![a-z])",
     re.I,
 )
-#: Share of a template's running text that the article's slot still has.
+#: Share of a page's running text by which the body of its article is located.
 MOST = 0.8
+#: Fewest pages that show a template.
+LEAST_PAGES = 3
 
 Block = tuple[str, bool, bool, str]
 
 
-def blocks(page: str, opened: Counter[str] | None = None) -> Iterator[Block]:
+def blocks(page: str) -> Iterator[Block]:
     """Blocks of text in page order: path of the containers, whether one of them is set aside, whether
-    most of it is link text, and the text.  ``opened`` counts the containers met."""
+    most of it is link text, and the text."""
     stack: list[tuple[str, str, bool]] = []  # element, path with it, set aside
     text: list[str] = []
     linked, plain, end = 0, 0, 0
@@ -99,8 +102,6 @@ def blocks(page: str, opened: Counter[str] | None = None) -> Iterator[Block]:
             )
             path = f"{path}/{name}" + (f".{re.sub(r'[0-9]+', 'N', label)}" if label else "")
             stack.append((name, path, aside))
-            if opened is not None:
-                opened[path] += 1
     text.append(CUT_OFF.sub("", page[end:]))
     plain += len(text[-1])
     yield from take()
@@ -112,72 +113,90 @@ def _parents(path: str) -> list[str]:
     return ["/".join(parts[:n]) for n in range(len(parts), 1, -1)]
 
 
-TOKENS = "host string, page long, token string, times long, chars long"
+def _within(path: str, container: str) -> bool:
+    return path == container or path.startswith(container + "/")
+
+
+def _body(found: list[Block]) -> str:
+    """The innermost container that has most of the running text."""
+    held: Counter[str] = Counter()
+    for path, _, linked, text in found:
+        if not linked:
+            held.update(dict.fromkeys(_parents(path), len(text)))
+    least = MOST * sum(len(text) for _, _, linked, text in found if not linked)
+    return max((path for path, size in held.items() if size >= least), key=len, default="")
+
+
+TOKENS = "host string, token string, own long, body long"
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Containers of each page: how often they occur and how much running text they hold."""
+    """Containers of each page, with hashes of their own text and of the body of the page's article."""
     for batch in batches:
-        rows: list[tuple[str, int, str, int, int]] = []
-        for host, page, content in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            opened: Counter[str] = Counter()
-            held: Counter[str] = Counter()
-            for path, aside, linked, text in blocks(content, opened):
-                if not aside and not linked:
-                    held.update(dict.fromkeys(_parents(path), len(text)))
-            rows += [(host, page, token, times, held[token]) for token, times in opened.items()]
-        columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+        rows: list[tuple[str, str, int, int]] = []
+        for host, content in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            found = [block for block in blocks(content) if not block[1]]
+            container = _body(found)
+            texts: dict[str, list[str]] = {"": []}
+            for path, _, _, text in found:
+                texts.setdefault(path, []).append(text)
+            body = _hash([text for path, _, _, text in found if _within(path, container)])
+            rows += [(host, path, _hash(own), body) for path, own in texts.items()]
+        columns = list(zip(*rows, strict=True)) if rows else [[]] * 4
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "page", "token", "times", "chars"]
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "token", "own", "body"]
         )
 
 
-def article_slots(pages: DataFrame) -> DataFrame:
-    """The slots that hold the article, for each ``host`` of ``pages`` (``host``, ``html``): an array of
-    container paths, innermost first, one for each template of the host."""
+def _hash(texts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(texts).encode("utf-8", "replace")) >> 1
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """The containers of each ``host`` of ``pages`` (``host``, ``html``) whose text belongs to its template:
+    an array of paths, ``fixed``."""
     tokens = (
-        pages.select("host", F.xxhash64("url", "html").alias("page"), "html")
+        pages.select("host", "html")
         .mapInArrow(_tokens, TOKENS)
         .groupBy("host", "token")
         .agg(
-            F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
             F.count(F.lit(1)).alias("pages"),
-            F.sum("times").alias("times"),
-            F.sum("chars").alias("chars"),
+            ((F.min("own") == F.max("own")) & (F.min("body") < F.max("body"))).alias("same"),
         )
-        # Frames stand once on a page; containers that repeat are the content of slots.
-        .filter("times = pages")
     )
-    same = Window.partitionBy("host", "vector", "pages")
+    # Every page has the token "", which counts the host's pages.
+    every = tokens.filter("token = ''").select("host", F.col("pages").alias("all_pages"))
     return (
-        tokens.withColumn("most", F.max("chars").over(same))
-        .filter((F.col("chars") > 0) & (F.col("chars") >= MOST * F.col("most")))
-        .groupBy("host", "vector", "pages")
-        .agg(F.max_by("token", F.length("token")).alias("slot"))
+        tokens.filter(F.col("same") & (F.col("token") != "") & (F.col("pages") >= LEAST_PAGES))
+        .join(every, "host")
+        .filter("2 * pages > all_pages")
         .groupBy("host")
-        .agg(F.sort_array(F.collect_set(F.struct(F.length("slot").alias("depth"), "slot")), asc=False)["slot"].alias("slots"))
+        .agg(F.collect_set("token").alias("fixed"))
     )
 
 
-def main_text(page: str, slots: list[str]) -> str:
-    """Text of the first of ``slots`` that the page fills, or else of the page's own article or body."""
-    found = [(path, text) for path, aside, _, text in blocks(page) if not aside]
-    for slot in slots:
-        inside = [text for path, text in found if path == slot or path.startswith(slot + "/")]
-        if inside:
-            return "\n\n".join(inside)
-    for element in ("/article", "/main"):
-        inside = [text for path, text in found if element in path]
-        if inside:
-            return "\n\n".join(inside)
-    return "\n\n".join(text for _, text in found)
+def main_text(page: str, fixed: list[str]) -> str:
+    """Text of the article's slot: all that is neither set aside nor, outside the article's body, in one of
+    the ``fixed`` containers.  Link lists outside the slot are menus."""
+    found = [block for block in blocks(page) if not block[1]]
+    if fixed:
+        body = _body([block for block in found if block[0] not in fixed])
+        found = [block for block in found if block[0] not in fixed or (body and _within(block[0], body))] or found
+    running = [path for path, _, linked, _ in found if not linked]
+    running = running or [path for path, *_ in found if "/article" in path or "/main" in path]
+    slot = ""
+    for level in zip(*[_parents(path)[::-1] for path in running], strict=False):
+        if len(set(level)) > 1:
+            break
+        slot = level[0]
+    return "\n\n".join(text for path, _, _, text in found if not slot or _within(path, slot))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages, slots = batch.column("html").to_pylist(), batch.column("slots").to_pylist()
-        texts = [main_text(page or "", own or []) for page, own in zip(pages, slots, strict=True)]
+        pages, fixed = batch.column("html").to_pylist(), batch.column("fixed").to_pylist()
+        texts = [main_text(page or "", own or []) for page, own in zip(pages, fixed, strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], names=["doc", "text"])
 
 
@@ -194,8 +213,8 @@ def extract_text(pages: DataFrame, carry: list[str]) -> DataFrame:
         "url",
         "html",
     )
-    slots = stored(article_slots(rows.filter("html is not null")))
-    joined = rows.join(slots, "host", "left").select("doc", "html", "slots")
+    fixed = stored(templates(rows.filter("html is not null")))
+    joined = rows.join(fixed, "host", "left").select("doc", "html", "fixed")
     return joined.mapInArrow(_extract, rows.select("doc").schema.add("text", "string"))
 
 
