@@ -106,6 +106,16 @@ def test_containers_on_some_pages_are_content_of_the_article(spark, element):
     assert texts == [f"Head {i}\n\nStart {i}\n\n" + (f"Inner text {i}\n\n" if i % 2 else "") + f"End {i}" for i in range(6)]
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_headline_and_lead_outside_the_body_stay(spark, element):
+    page = (
+        "<div class=top>Our made-up paper</div><div class=links><a href=/>Home</a></div><{e}><h1><a href=/{i}>Head {i}</a></h1>"
+        "<div class=lead>Lead {i}</div><div class=body><p>{long}</p><p>End {i}</p></div></{e}><div class=end>Printed weekly</div>"
+    )
+    texts = article_texts(spark, [page.format(e=element, i=i, long=f"word{i} " * 90) for i in range(6)])
+    assert texts == [f"Head {i}\n\nLead {i}\n\n{(f'word{i} ' * 90).strip()}\n\nEnd {i}" for i in range(6)]
+
+
 @pytest.mark.parametrize("table", ["documents", "none"])
 def test_stages_keep_the_columns(spark, sf001, documents, table):
     docs = documents[0] if table == "documents" else documents[0].limit(0)

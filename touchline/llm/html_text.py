@@ -50,23 +50,25 @@ ASIDE_WORDS = re.compile(
 MOST = 0.8
 #: Fewest pages that show a template.
 LEAST_PAGES = 3
+#: The outermost article element of a path.
+ARTICLE = re.compile(r".*?/article(?:\.[^/]*)?(?=/|\Z)", re.S)
 
 Block = tuple[str, bool, bool, str]
 
 
 def blocks(page: str) -> Iterator[Block]:
     """Blocks of text in page order: path of the containers, whether one of them is set aside, whether
-    most of it is link text, and the text."""
+    most of it is link text other than a headline, and the text."""
     stack: list[tuple[str, str, bool]] = []  # element, path with it, set aside
     text: list[str] = []
     linked, plain, end = 0, 0, 0
 
-    def take() -> Iterator[Block]:
+    def take(headline: bool = False) -> Iterator[Block]:
         nonlocal linked, plain
         content = " ".join(html.unescape("".join(text)).split())
         if content:
             path, aside = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-            yield path, aside, linked > plain, content
+            yield path, aside, linked > plain and not headline, content
         text.clear()
         linked = plain = 0
 
@@ -87,7 +89,7 @@ def blocks(page: str) -> Iterator[Block]:
             text.append(" ")
         if name not in BLOCKS and name not in ASIDE:
             continue
-        yield from take()
+        yield from take(name == "h1" and bool(m[2]))
         if m[2]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
@@ -190,6 +192,8 @@ def main_text(page: str, fixed: list[str]) -> str:
         if len(set(level)) > 1:
             break
         slot = level[0]
+    if article := ARTICLE.match(slot):
+        slot = article[0]
     return "\n\n".join(text for path, _, _, text in found if not slot or _within(path, slot))
 
 
