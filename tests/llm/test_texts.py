@@ -43,6 +43,16 @@ def test_quality_measures(documents, odd, none):
     assert quality.judge_quality(none, none, ["doc_id"]).count() == 0
 
 
+def test_share_of_bad_texts_dropped_does_not_fall_with_size(spark, data_root):
+    shares = []
+    for size in ("sf0.01", "sf0.1"):
+        folder = os.path.join(data_root, size)
+        bad = spark.read.parquet(os.path.join(folder, "labels.parquet")).filter("quality = 0").select("doc_id")
+        scores = quality.quality_of_documents(spark, folder).join(bad, "doc_id")
+        shares.append(scores.agg(F.avg((F.col("score") < quality.LEAST_SCORE).cast("int"))).first()[0])
+    assert shares[1] > shares[0] - 0.03
+
+
 def test_toxicity_chain_on_unseen_texts(spark, none):
     """Made-up texts: 'vile' marks the toxic ones."""
     words = F.concat_ws(" ", *[F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(i)), F.lit(300))) for i in range(30)])

@@ -1,12 +1,14 @@
 """Quality rules: how much a text reads like trusted text rather than like the raw corpus.
 
 Words and word pairs are hashed into buckets.  Two multinomials over the buckets are counted: one
-from documents known to be good, one from all documents.  A text's score is its log-likelihood ratio
+from all documents known to be good, one from all documents.  The number of buckets follows the n-grams
+of the corpus, so a bucket tells as much in a large corpus as in a small one.  A text's score is its log-likelihood ratio
 between the two, divided by its number of n-grams, so long and short texts compare.  The threshold is
 a constant: each document is judged on its own, and always alike."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,60 +16,99 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import SPACE_CHARS, load
+from touchline.llm.shared import SPACE_CHARS, load, stored, word_count
 from touchline.llm.words import WordHashes, ngrams
 
-BUCKETS = 2**14
-#: Most documents that define trusted text.
-TRUSTED_DOCUMENTS = 100_000
+#: N-grams of the corpus for each bucket, and fewest buckets.
+PER_BUCKET = 48
+LEAST_BUCKETS = 2**14
+#: Buckets whose log ratios are packed into one row, in steps of a sixteenth.
+PACKED = 2**16
+STEPS = 16
+#: N-grams a task holds before it sends their counts.
+HELD = 4_000_000
 #: A text is dropped when its n-grams are on average a tenth rarer in trusted text.
 LEAST_SCORE = -0.1
 
 
-def _buckets(words: list[bytes], hashes: WordHashes) -> np.ndarray:
-    """Buckets of all words and word pairs."""
+def _buckets(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray:
+    """Buckets, of ``size``, of all words and word pairs."""
     known = hashes.of(words)
-    return (np.concatenate([ngrams(known, 1), ngrams(known, 2)]) % np.uint64(BUCKETS)).astype(np.int64)
+    return (np.concatenate([ngrams(known, 1), ngrams(known, 2)]) % np.uint64(size)).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    counts = np.zeros((2, BUCKETS), np.int64)
+def _counter(size: int):
+    def totals(found: list[np.ndarray], trusted: list[np.ndarray]) -> pa.RecordBatch:
+        bucket, corpus = np.unique(np.concatenate(found), return_counts=True)
+        good, times = np.unique(np.concatenate([*trusted, found[0][:0]]), return_counts=True)
+        of_good = np.zeros(len(bucket), np.int64)
+        of_good[np.searchsorted(bucket, good)] = times
+        return pa.RecordBatch.from_pydict({"bucket": bucket, "corpus": corpus.astype(np.int64), "trusted": of_good})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        found: list[np.ndarray] = []
+        trusted: list[np.ndarray] = []
+        held = 0
+        for batch in batches:
+            for text, good in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                found.append(_buckets(text.encode().split(), hashes, size))
+                if good:
+                    trusted.append(found[-1])
+                held += len(found[-1])
+                if held >= HELD:
+                    yield totals(found, trusted)
+                    found, trusted, held = [], [], 0
+        if found:
+            yield totals(found, trusted)
+
+    return count
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one part and its buckets' ratios, as a part and its bytes."""
     for batch in batches:
-        for text, trusted in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            of_text = np.bincount(_buckets(text.encode().split(), hashes), minlength=BUCKETS)
-            counts[0] += of_text
-            if trusted:
-                counts[1] += of_text
-    yield pa.RecordBatch.from_pydict({"bucket": np.arange(BUCKETS), "corpus": counts[0], "trusted": counts[1]})
-
-
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, most: int = TRUSTED_DOCUMENTS) -> np.ndarray:
-    """Log of trusted over corpus frequency for each bucket, counted over all of ``docs``.
-
-    ``trusted_ids`` (``doc_id``) names trusted documents; at most ``most`` of them, chosen by hash,
-    are used.  Without any, all ratios are 0 and the score tells nothing."""
-    ids = (
-        trusted_ids.select(F.col("doc_id").alias("id")).filter("id is not null").distinct()
-        .orderBy(F.xxhash64("id"), "id").limit(most)
-    )
-    # At most `most` ids, so broadcasting them is safe at any size of the corpus.
+        packed = []
+        for places, ratios in zip(batch.column("places").to_pylist(), batch.column("ratios").to_pylist(), strict=True):
+            part = np.zeros(PACKED, np.int8)
+            part[places] = ratios
+            packed.append(part.tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(packed, pa.binary())], names=["part", "packed"])
+
+
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
+    """Log of trusted over corpus frequency for each bucket, in steps of 1 / ``STEPS``, counted over all of
+    ``docs``.
+
+    ``trusted_ids`` (``doc_id``) names the trusted documents.  Without any, all ratios are 0 and the score
+    tells nothing.  A bucket takes one byte, so the array is a small fraction of the corpus."""
     texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull())
-    marked = texts.join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left")
-    counts = (
-        marked.select("text", F.col("id").isNotNull().alias("trusted"))
-        .mapInArrow(_count, "bucket long, corpus long, trusted long")
+    n_words = texts.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
+    size = max(LEAST_BUCKETS, 2 * n_words // PER_BUCKET)
+    ids = trusted_ids.select(F.col("doc_id").alias("id")).filter("id is not null").distinct()
+    counts = stored(
+        # The ids are sent to the executors, since a few bytes for each spare moving all texts.
+        texts.join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left")
+        .select("text", F.col("id").isNotNull().alias("trusted"))
+        .mapInArrow(_counter(size), "bucket long, corpus long, trusted long")
         .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
-        .collect()
     )
-    table = np.zeros((2, BUCKETS))
-    for row in counts:
-        table[:, row["bucket"]] = row["corpus"], row["trusted"]
-    if not table[1].any():
-        return np.zeros(BUCKETS)
-    table += 1.0
-    corpus, trusted = np.log(table) - np.log(table.sum(1, keepdims=True))
-    return trusted - corpus
+    corpus, trusted = counts.agg(F.sum("corpus"), F.sum("trusted")).first()
+    table = np.zeros(-(-size // PACKED) * PACKED, np.int8)
+    if not trusted:
+        return table[:size]
+    # Buckets without n-grams are never looked up.
+    ratio = F.log((F.col("trusted") + 1) / (F.col("corpus") + 1)) + math.log((corpus + size) / (trusted + size))
+    step = F.greatest(F.lit(-127), F.least(F.lit(127), F.round(STEPS * ratio))).cast("int")
+    parts = (
+        counts.select((F.col("bucket") / PACKED).cast("long").alias("part"), (F.col("bucket") % PACKED).alias("place"), step.alias("ratio"))
+        .groupBy("part").agg(F.collect_list(F.struct("place", "ratio")).alias("all"))
+        .select("part", F.col("all.place").alias("places"), F.col("all.ratio").alias("ratios"))
+        .mapInArrow(_pack, "part long, packed binary")
+    )
+    for row in parts.collect():
+        table[row["part"] * PACKED : (row["part"] + 1) * PACKED] = np.frombuffer(row["packed"], np.int8)
+    return table[:size]
 
 
 def repeated_words(hashes: np.ndarray) -> int:
@@ -89,14 +130,14 @@ def _measure(ratios: np.ndarray):
                 text = text or ""
                 words = text.encode().split()
                 lines = [line for line in text.split("\n") if line.strip(SPACE_CHARS)]
-                grams = _buckets(words, hashes)
+                grams = _buckets(words, hashes, len(ratios))
                 measures = (
                     len(words),
                     len(text) - sum(text.count(c) for c in SPACE_CHARS),
                     sum(text.count(c) for c in "#*$%&|<>"),
                     len(lines) - len(set(lines)),
                     repeated_words(hashes.of(words)),
-                    float(ratios[grams].mean()) if len(grams) else 0.0,
+                    float(ratios[grams].mean()) / STEPS if len(grams) else 0.0,
                 )
                 for values, value in zip(rows.values(), measures, strict=True):
                     values.append(value)
