@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import either_join, expand_roles
 from touchline.plans import marts
-from touchline.sources.tables import sql_over_views
 
 
 def plan_text(df):
@@ -24,19 +23,16 @@ def test_role_expansion_equals_the_or_join(spark):
         "game_id bigint, home bigint, away bigint",
     )
     ours = Counter(tuple(r) for r in either_join(clubs, "club_id", games, ["home", "away"]).select("club_id", "game_id").collect())
-    theirs = sql_over_views(
-        spark,
-        {"c": clubs, "g": games},
-        "SELECT c.club_id, g.game_id FROM {c} c JOIN {g} g ON g.home = c.club_id OR g.away = c.club_id",
+    theirs = spark.sql(
+        "SELECT c.club_id, g.game_id FROM {c} c JOIN {g} g ON g.home = c.club_id OR g.away = c.club_id", c=clubs, g=games
     )
     assert ours == Counter(tuple(r) for r in theirs.collect())
     names = spark.createDataFrame([("Alba", "Brio"), ("Alba", "Alba"), (None, "Alba")], "seller string, buyer string")
     by_name = either_join(clubs, "name", names, ["seller", "buyer"]).select("club_id", "seller", "buyer")
-    sql = sql_over_views(
-        spark, {"c": clubs, "t": names}, "SELECT c.club_id, t.seller, t.buyer FROM {c} c JOIN {t} t ON t.seller = c.name OR t.buyer = c.name"
+    sql = spark.sql(
+        "SELECT c.club_id, t.seller, t.buyer FROM {c} c JOIN {t} t ON t.seller = c.name OR t.buyer = c.name", c=clubs, t=names
     )
     assert Counter(tuple(r) for r in by_name.collect()) == Counter(tuple(r) for r in sql.collect())
-    assert not {"c", "g", "t"} & {t.name for t in spark.catalog.listTables()}
     assert expand_roles(games, ["home", "away"], "k").filter("game_id = 11").count() == 1
 
 

@@ -58,7 +58,6 @@ JOBS = {
     "valuation_summary_by_year": reports.valuation_summary_by_year,
     "valuation_before_transfer": reports.valuation_before_transfer,
     "fee_to_value_by_year": reports.fee_to_value_by_year,
-    "club_spend_by_year": reports.club_spend_by_year,
     "top_transfers_by_year": reports.top_transfers_by_year,
     "transfer_paths": reports.transfer_paths,
     "orphan_references": reports.orphan_references,

@@ -138,16 +138,3 @@ def test_rejects_round_trip_and_rerun_replaces_them(spark, tmp_path, caplog):
     assert second.rejected_rows == 0
     assert store.read_rejects("clubs", raw.schema).count() == 0
     assert store.read("stage", "clubs_stage").count() == 1
-
-
-def test_reads_refuse_a_table_whose_write_never_committed(spark, tmp_path):
-    from touchline.sources.tables import IncompleteTableError
-
-    store = TableStore(spark, str(tmp_path / "wh"))
-    half = spark.createDataFrame([(1,)], "x bigint")
-    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.path("stage", "t"))
-    assert not store.is_complete("stage", "t")
-    with pytest.raises(IncompleteTableError):
-        store.read("stage", "t")
-    assert store.overwrite(half, "stage", "t") == 1
-    assert store.read("stage", "t").count() == 1

@@ -1,8 +1,8 @@
 """Stage tables shared by the jobs: cleaned once per raw input, then read by all.
 
 A published stage table is reused while a digest of its raw input (file names,
-sizes, modification times) and of its contract's rules matches the one recorded
-when it was written; otherwise the cleaning job runs again.  Reading the published Parquet lets every
+sizes, modification times) and of its contract's rules matches the one it was made
+by; otherwise the cleaning job runs again.  Reading the published Parquet lets every
 report prune columns and push filters into the scan, instead of re-cleaning the
 raw rows (whose dedup needs every column) for each report.
 """
@@ -17,48 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.quality import Contract
 from touchline.plans.contracts import CONTRACTS
-from touchline.plans.stage import StageRun, run_stage
-from touchline.sources.tables import TableStore, fingerprint, read_text, source_table, warehouse_for, write_text
+from touchline.plans.stage import run_stage
+from touchline.sources.tables import TableStore, fingerprint, source_table, warehouse_for
 
 _LOCKS: defaultdict[tuple[str, str], threading.Lock] = defaultdict(threading.Lock)
 
 
-def _raw_path(source_dir: str, entity: str) -> str:
-    return f"{source_dir.rstrip('/')}/{entity}.parquet"
-
-
-def _marker(store: TableStore, table: str) -> str:
-    return f"{store.root}/_sources/{table}"
-
-
 def _digest(spark: SparkSession, source_dir: str, contract: Contract) -> str:
     rules = hashlib.sha1(contract.signature().encode()).hexdigest()
-    return f"{fingerprint(spark, _raw_path(source_dir, contract.entity))}:{rules}"
+    return f"{fingerprint(spark, f'{source_dir.rstrip("/")}/{contract.entity}.parquet')}:{rules}"
 
 
-def publish(spark: SparkSession, source_dir: str, contract: Contract, table: str | None = None) -> tuple[TableStore, StageRun]:
-    """Run the cleaning job for ``contract`` over ``source_dir`` and record its input."""
+def published(spark: SparkSession, source_dir: str, contract: Contract, table: str | None = None) -> tuple[TableStore, str]:
+    """The store and name of the stage table that ``contract`` makes of ``source_dir``, cleaned first when it is
+    missing or older than its raw input or rules."""
     store = warehouse_for(spark, source_dir)
     table = table or f"{contract.entity}_stage"
     with _LOCKS[(store.root, table)]:
-        digest = _digest(spark, source_dir, contract)
-        run = run_stage(store, source_table(spark, source_dir, contract.entity), contract, table)
-        write_text(spark, _marker(store, table), digest)
-    return store, run
+        digest, found = _digest(spark, source_dir, contract), store.find("stage", table)
+        if found is None or found.by != digest:
+            run_stage(store, source_table(spark, source_dir, contract.entity), contract, table, digest)
+    return store, table
 
 
 def stage_table(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    """The published stage table of ``entity``, cleaning the raw table first when the
-    stage table is missing, incomplete or older than its raw input."""
-    store = warehouse_for(spark, source_dir)
-    table = f"{entity}_stage"
-    with _LOCKS[(store.root, table)]:
-        digest = _digest(spark, source_dir, CONTRACTS[entity])
-        current = store.is_complete("stage", table) and read_text(spark, _marker(store, table)) == digest
-        if not current:
-            run_stage(store, source_table(spark, source_dir, entity), CONTRACTS[entity], table)
-            write_text(spark, _marker(store, table), digest)
-        return store.read("stage", table)
+    """The published stage table of ``entity``."""
+    store, table = published(spark, source_dir, CONTRACTS[entity])
+    return store.read("stage", table)
 
 
 def stage_tables(spark: SparkSession, source_dir: str, *entities: str) -> list[DataFrame]:

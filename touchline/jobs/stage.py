@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.quality import Contract
 from touchline.plans.contracts import CLUB_GAMES_BY_SIDE, CONTRACTS, ENTITIES
-from touchline.jobs.common import publish
-from touchline.plans.stage import KEYED_ENTITIES, duplicate_keys, reject_counts
-from touchline.sources.tables import source_table
+from touchline.jobs.common import published, stage_tables
+from touchline.plans.stage import KEYED_ENTITIES, duplicate_keys, reject_counts, run_stage
+from touchline.plans.recovery import recover_appearances
+from touchline.sources.tables import TableStore, source_table, warehouse_for
 
 
 def publish_stage(spark: SparkSession, source_dir: str, contract: Contract, table: str | None = None) -> DataFrame:
     """Clean one raw table, quarantine its rejects, replace its stage table and
-    return the stage table as written."""
-    store, run = publish(spark, source_dir, contract, table)
-    return store.read("stage", run.table)
+    return the stage table as written.  Nothing is rewritten when the raw table and the
+    rules are those of the last run."""
+    store, name = published(spark, source_dir, contract, table)
+    return store.read("stage", name)
 
 
 def stage_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,6 +65,14 @@ def stage_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_stage(spark, source_dir, CONTRACTS["transfers"])
 
 
+def recover_rejected_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw appearances into a stage table of their own, then repair and return those that were rejected."""
+    raw = source_table(spark, source_dir, "appearances")
+    store = TableStore(spark, f"{warehouse_for(spark, source_dir).root}/recovered")
+    run_stage(store, raw, CONTRACTS["appearances"])
+    return recover_appearances(store, raw.schema, *stage_tables(spark, source_dir, "games", "game_lineups"))
+
+
 def stage_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per entity: raw rows, rows rejected for missing values, repeated keys removed
     and stage rows."""

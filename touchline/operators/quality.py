@@ -15,6 +15,7 @@ original position.
 
 from __future__ import annotations
 
+import marshal
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -52,8 +53,8 @@ class Contract:
         return replace(self, key=tuple(key))
 
     def signature(self) -> str:
-        """A text that changes whenever the rules change (transforms by name)."""
-        transforms = {c: getattr(fn, "__qualname__", repr(fn)) for c, fn in self.transforms.items()}
+        """A text that changes whenever the rules change, the code of transforms included."""
+        transforms = {c: marshal.dumps(fn.__code__).hex() for c, fn in self.transforms.items()}
         defaults = {c: repr(v) for c, v in self.defaults.items()}
         return repr((self.entity, self.required, self.key, sorted(defaults.items()), sorted(transforms.items()), self.drop))
 

@@ -1,15 +1,14 @@
 """The whole flow: CSV sources -> raw tables -> stage tables and rejects -> marts.
 
 Every table is written by replacement, so a rerun leaves the same tables and
-never appends.  A run can be resumed: each finished table write is recorded in
-a small marker under ``<root>/_runs/<run_id>``, and a rerun with the same run id
-skips tables whose marker and commit marker are both present.  A table whose
-write was cut short has neither, so it is rewritten whole, and the reject sets
-always come from the run that wrote the matching stage table.
+never appends.  A run can be resumed: each table keeps the id of the run that made
+it, and a rerun with the same id skips those.  A write that was cut short made no
+table, so it is done again whole.  A stage table and its reject set appear together.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +19,7 @@ from touchline.plans.contracts import CONTRACTS, ENTITIES
 from touchline.plans.stage import run_stage
 from touchline.sources.csv_ingest import csv_path, read_csv_inferred
 from touchline.operators.quality import clean
-from touchline.sources.tables import TableStore, checkpoint_dir, path_exists, read_text, write_text
+from touchline.sources.tables import TableStore
 
 MART_INPUTS: dict[str, tuple[str, ...]] = {
     "clubs_stats": ("clubs", "games"),
@@ -37,31 +36,6 @@ MARTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-class RunLog:
-    """Markers of finished table writes for one run id, holding the row counts."""
-
-    def __init__(self, store: TableStore, run_id: str | None) -> None:
-        self.store = store
-        self.folder = f"{store.root}/_runs/{run_id}" if run_id else None
-
-    def _marker(self, layer: str, name: str) -> str:
-        return f"{self.folder}/{layer}.{name}"
-
-    def finished(self, layer: str, name: str) -> int | None:
-        """Rows of a finished write of this run, or None when it must be (re)done."""
-        if self.folder is None or not path_exists(self.store.spark, self._marker(layer, name)):
-            return None
-        committed = f"{self.store.root}/{'errors' if layer == 'rejects' else layer}/{name}/_SUCCESS"
-        if not path_exists(self.store.spark, committed):
-            return None
-        text = read_text(self.store.spark, self._marker(layer, name))
-        return int(text) if text else None
-
-    def record(self, layer: str, name: str, rows: int) -> None:
-        if self.folder is not None:
-            write_text(self.store.spark, self._marker(layer, name), str(rows))
-
-
 def run_all_layers(
     spark: SparkSession,
     csv_root: str,
@@ -74,33 +48,32 @@ def run_all_layers(
     Returns one row per table written: ``(layer, table_name, rows)`` for the raw,
     stage, rejects and analytics layers (34 rows).  Jobs within a layer run
     concurrently; a missing required or default column fails the run."""
-    log = RunLog(store, run_id)
     results: list[tuple[str, str, int]] = []
+    run_id = run_id or uuid.uuid4().hex
+
+    def made(layer: str, name: str) -> int | None:
+        """Rows of a table that this run has finished."""
+        table = store.find(layer, name)
+        return table.rows if table and table.by == run_id else None
 
     def raw(entity: str) -> list[tuple[str, str, int]]:
         name = f"{entity}_raw"
-        rows = log.finished("raw", name)
+        rows = made("raw", name)
         if rows is None:
-            rows = store.overwrite(read_csv_inferred(spark, csv_path(csv_root, entity)), "raw", name)
-            log.record("raw", name, rows)
+            rows = store.overwrite(read_csv_inferred(spark, csv_path(csv_root, entity)), "raw", name, run_id)
         return [("raw", name, rows)]
 
     def stage(entity: str) -> list[tuple[str, str, int]]:
         name, errors = f"{entity}_stage", f"{entity}_stage_errors"
-        rows, rejected = log.finished("stage", name), log.finished("rejects", errors)
-        if rows is None or rejected is None:
-            run = run_stage(store, store.read("raw", f"{entity}_raw"), CONTRACTS[entity])
-            rows, rejected = run.stage_rows, run.rejected_rows
-            log.record("rejects", errors, rejected)
-            log.record("stage", name, rows)
-        return [("stage", name, rows), ("rejects", errors, rejected)]
+        if made("stage", name) is None:
+            run_stage(store, store.read("raw", f"{entity}_raw"), CONTRACTS[entity], by=run_id)
+        return [("stage", name, made("stage", name)), ("rejects", errors, made("rejects", errors))]
 
     def mart(name: str) -> list[tuple[str, str, int]]:
-        rows = log.finished("analytics", name)
+        rows = made("analytics", name)
         if rows is None:
             inputs = [store.read("stage", f"{e}_stage") for e in MART_INPUTS[name]]
-            rows = store.overwrite(MARTS[name](*inputs), "analytics", name)
-            log.record("analytics", name, rows)
+            rows = store.overwrite(MARTS[name](*inputs), "analytics", name, run_id)
         return [("analytics", name, rows)]
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -115,21 +88,15 @@ def merge_stage(store: TableStore, batch: DataFrame, entity: str, table: str | N
 
     Keys only in the existing table keep their rows unchanged; keys in the batch
     take the batch's cleaned row.  The batch's rejects replace the entity's reject
-    set.  The merged rows are checkpointed before the table is replaced, so the
-    new table never reads from the files it overwrites.  Returns the row count."""
+    set.  Returns the row count."""
     contract = CONTRACTS[entity]
     table = table or f"{entity}_stage"
-    cleaned = run_batch(store, batch, entity)
-    current = store.read("stage", table)
-    kept = current.join(cleaned.select(*contract.key), list(contract.key), "left_anti")
-    merged = kept.unionByName(cleaned)
-    checkpoint_dir(store.spark)
-    return store.overwrite(merged.checkpoint(eager=True), "stage", table)
-
-
-def run_batch(store: TableStore, batch: DataFrame, entity: str) -> DataFrame:
-    """Quarantine a batch's rejects and return its cleaned rows (lazy)."""
-    cleaned = clean(batch, CONTRACTS[entity])
-    store.quarantine(cleaned.rejects, entity)
-    return cleaned.stage
-
+    cleaned = clean(batch, contract)
+    # The batch is cleaned once, and read again from where it is written.
+    rejects = store.write(cleaned.rejects, "rejects", f"{table}_errors")
+    part = store.write(cleaned.stage, "stage", table)
+    replaced = store.load(part).select(*contract.key)
+    kept = store.write(store.read("stage", table).join(replaced, list(contract.key), "left_anti"), "stage", table)
+    merged = kept.plus(part)
+    store.commit({f"rejects/{table}_errors": rejects, f"stage/{table}": merged})
+    return merged.rows

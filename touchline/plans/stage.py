@@ -50,15 +50,16 @@ def stage_frames(spark: SparkSession, source_dir: str, entities: Iterable[str])
     return {e: stage(source_table(spark, source_dir, e), e) for e in entities}
 
 
-def run_stage(store: TableStore, raw: DataFrame, contract: Contract, table: str | None = None) -> StageRun:
-    """Quarantine rejects, then replace the stage table ``table`` (default ``<entity>_stage``)."""
+def run_stage(store: TableStore, raw: DataFrame, contract: Contract, table: str | None = None, by: str = "") -> StageRun:
+    """Replace the stage table ``table`` (default ``<entity>_stage``) and its reject set, both at once."""
     table = table or f"{contract.entity}_stage"
     valid_metrics = Observation(f"valid_{uuid.uuid4().hex}")
     cleaned = clean(raw, contract, valid_metrics=valid_metrics)
-    rejected = store.quarantine(cleaned.rejects, table.removesuffix("_stage"))
-    written = store.overwrite(cleaned.stage, "stage", table)
+    rejects = store.write(cleaned.rejects, "rejects", f"{table}_errors", by)
+    written = store.write(cleaned.stage, "stage", table, by)
+    store.commit({f"rejects/{table}_errors": rejects, f"stage/{table}": written})
     valid = int(valid_metrics.get["valid_rows"])
-    run = StageRun(contract.entity, table, rejected, valid, written)
+    run = StageRun(contract.entity, table, rejects.rows, valid, written.rows)
     LOG.info(
         "%s: %d rows rejected for missing required values, %d repeated keys removed, %d rows kept",
         table,

@@ -4,8 +4,7 @@ from touchline.sources.tables import (
     TableStore,
     checkpoint_dir,
     source_table,
-    sql_over_views,
     warehouse_for,
 )
 
-__all__ = ["TableStore", "checkpoint_dir", "source_table", "sql_over_views", "warehouse_for"]
+__all__ = ["TableStore", "checkpoint_dir", "source_table", "warehouse_for"]
