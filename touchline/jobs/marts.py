@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.common import stage_tables
-from touchline.plans import marts
+from touchline.plans import marts, playing
 from touchline.sources.tables import warehouse_for
 
 
@@ -48,3 +48,8 @@ def transfers_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     players, transfers = stage_tables(spark, source_dir, "players", "transfers")
     mart = marts.transfers_summary(players, transfers, ordered=False)
     return _publish(spark, source_dir, "transfers_summary", mart).orderBy(*marts.transfer_history_order())
+
+
+def dashboard_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = stage_tables(spark, source_dir, "appearances", "players", "clubs", "competitions", "games", "player_valuations")
+    return _publish(spark, source_dir, "dashboard_appearances", playing.dashboard_appearances(*inputs))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import integrity, matches, models, network, players, transfers, valuations
+from touchline.plans import integrity, matches, models, network, players, playing, transfers, valuations
 from touchline.jobs.common import stage_tables
 from touchline.plans.contracts import ENTITIES
 
@@ -205,6 +205,18 @@ def club_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return transfers.club_name_collisions(*_stage(spark, source_dir, "clubs"))
 
 
+def similar_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    return playing.similar_players(*_stage(spark, source_dir, "appearances"))
+
+
+def longest_absences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return playing.longest_absences(*_stage(spark, source_dir, "appearances", "games"))
+
+
+def player_plus_minus(spark: SparkSession, source_dir: str) -> DataFrame:
+    return playing.player_plus_minus(*_stage(spark, source_dir, "game_lineups", "game_events"))
+
+
 # Integrity.
 
 
