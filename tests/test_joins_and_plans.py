@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import either_join, expand_roles
+from touchline.operators.joins import either_join, expand_roles, split_join
 from touchline.plans import marts
 
 
@@ -55,3 +55,22 @@ def test_marts_plan_equi_joins_over_pruned_scans(spark, tmp_path):
     filtered = plan_text(games.filter(F.col("season") == 2020).select("game_id"))
     assert "PushedFilters: [IsNotNull(season), EqualTo(season,2020)]" in filtered
     assert "ReadSchema: struct<game_id:bigint,season:bigint>" in filtered
+
+
+def test_a_key_with_half_of_all_rows_is_split_over_tasks(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id % 400) as k", "id as v")
+    table = spark.range(400).selectExpr("id as k", "id * 2 as w")
+    settings = {
+        "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = split_join(rows, table, "k", most=200)
+        sizes = sorted(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect())
+        assert sizes[-1] < 5 * sizes[len(sizes) // 2]
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, rows.join(table, "k").collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -24,3 +24,17 @@ def either_join(dim: DataFrame, dim_key: str, rows: DataFrame, role_columns: Seq
     column; a row matching through several roles appears once per dim row."""
     expanded = expand_roles(rows, role_columns, "__role_key")
     return dim.join(expanded, dim[dim_key] == expanded["__role_key"]).drop("__role_key")
+
+
+def split_join(rows: DataFrame, table: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """Inner join of ``rows`` to a ``table`` that has one row for each ``key``, in which no task gets more than
+    about ``most`` rows of a key.
+
+    Keys with more rows are dealt to several tasks, each of which gets the table's row.  There can be only one
+    such key for every ``most`` rows, so their list is short enough to send to all tasks."""
+    many = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).alias("__parts")).filter(F.col("__parts") > 1)
+    part = F.coalesce(F.pmod(F.monotonically_increasing_id(), "__parts"), F.lit(0))
+    dealt = rows.join(F.broadcast(many), key, "left").withColumn("__part", part).drop("__parts")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("__parts") - 1, F.lit(0))))
+    copied = table.join(F.broadcast(many), key, "left").withColumn("__part", parts).drop("__parts")
+    return dealt.join(copied, [key, "__part"]).drop("__part")

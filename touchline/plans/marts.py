@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import full_name, half_up_ratio, season_label
-from touchline.operators.joins import expand_roles
+from touchline.operators.joins import expand_roles, split_join
 
 
 def clubs_stats(clubs: DataFrame, games: DataFrame, corrected_labels: bool = False) -> DataFrame:
@@ -195,8 +195,8 @@ def transfers_summary(players: DataFrame, transfers: DataFrame, ordered: bool =
     highest fee on every row (-1 when every fee is unknown), ordered by player
     ascending and latest transfer first.
 
-    The highest fee is a partial aggregate joined back by player id, so one player
-    with very many transfers never has to fit in one task.  ``ordered=False`` skips
+    The highest fee is a partial aggregate joined back by player id, and a player with
+    very many transfers is split over several tasks.  ``ordered=False`` skips
     the global sort, for stores that promise no order."""
     moves = transfers.select(
         "player_id",
@@ -207,12 +207,8 @@ def transfers_summary(players: DataFrame, transfers: DataFrame, ordered: bool =
     )
     highest = moves.groupBy("player_id").agg(F.max("transfer_fee").alias("max_transfer_fee"))
     names = players.select("player_id", full_name(F.col("first_name"), F.col("last_name")).alias("player_name"))
-    history = (
-        moves.join(names, "player_id")
-        .join(highest, "player_id")
-        .select(
-            "player_id", "player_name", "transfer_date", "from_club", "to_club", "transfer_fee", "max_transfer_fee"
-        )
+    history = split_join(moves, names.join(highest, "player_id"), "player_id").select(
+        "player_id", "player_name", "transfer_date", "from_club", "to_club", "transfer_fee", "max_transfer_fee"
     )
     return history.orderBy(*transfer_history_order()) if ordered else history
 
