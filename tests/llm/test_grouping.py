@@ -157,3 +157,21 @@ def test_spanning_links_of_a_chain():
     sets = [shingles(" ".join(words[i : i + 100]), 4, hashes).view(np.int64) for i in range(0, 30, 5)]
     assert len(spanning_links(sets, 85)) == 5
     assert spanning_links(sets, 99) == []
+
+
+def test_many_near_copies_are_compared_with_few(spark):
+    """Made-up texts: near copies of one text, each with a word of its own, and some that only their neighbours link."""
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join([*words[:60], f"x{i}", *words[61:]]) for i in range(3000)]
+    texts += [" ".join([f"y{k}" for k in range(n)] + words[n:]) for n in range(2, 60, 4)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = similar_documents(df, 4, 85).collect()
+    assert {r.component_id for r in found} == {0}
+
+
+def test_only_strays_are_compared():
+    draw = np.random.default_rng(2)
+    base = np.unique(draw.integers(0, 2**62, 300))
+    sets = [np.unique(np.append(base[draw.random(300) < 0.97], draw.integers(0, 2**62, 3))) for _ in range(40)]
+    assert spanning_links(sets, 80, [5] * 40) == []
+    assert len(spanning_links(sets, 80, [5] * 30 + list(range(10, 20)))) == 10

@@ -1,49 +1,75 @@
 """Quality rules: how much a text reads like trusted text rather than like the raw corpus.
 
-Words and word pairs are hashed into buckets.  Two multinomials over the buckets are counted: one
-from all documents known to be good, one from all documents.  The number of buckets follows the n-grams
-of the corpus, so a bucket tells as much in a large corpus as in a small one.  A text's score is its log-likelihood ratio
-between the two, divided by its number of n-grams, so long and short texts compare.  The threshold is
-a constant: each document is judged on its own, and always alike."""
+Words and word pairs are hashed, and two multinomials over them are counted: one from all documents known to
+be good, one from all documents.  An n-gram that makes up a fixed share of the corpus has a log ratio of its own;
+the rarer ones share one for words and one for pairs.  So the model stays small however large the corpus is, and
+means the same at every size.  A text's score is its log-likelihood ratio between the two, divided by its number of
+n-grams, so long and short texts compare.  The threshold is a constant: each document is judged on its own, and
+always alike."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import SPACE_CHARS, load, stored, word_count
+from touchline.llm.shared import SPACE_CHARS, load, new_path, remove, stored
 from touchline.llm.words import WordHashes, ngrams
 
-#: N-grams of the corpus for each bucket, and fewest buckets.
-PER_BUCKET = 48
-LEAST_BUCKETS = 2**14
-#: Buckets whose log ratios are packed into one row, in steps of a sixteenth.
-PACKED = 2**16
-STEPS = 16
+#: Least share of the corpus's n-grams for a log ratio of its own, which bounds how many there are.
+LEAST_SHARE = 3e-6
 #: N-grams a task holds before it sends their counts.
 HELD = 4_000_000
-#: A text is dropped when its n-grams are on average a tenth rarer in trusted text.
-LEAST_SCORE = -0.1
+#: A text is dropped when its n-grams are on average a fifth rarer in trusted text.
+LEAST_SCORE = -0.2
 
 
-def _buckets(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray:
-    """Buckets, of ``size``, of all words and word pairs."""
+def _grams(words: list[bytes], hashes: WordHashes) -> np.ndarray:
+    """32-bit hashes of all words (odd) and word pairs (even)."""
     known = hashes.of(words)
-    return (np.concatenate([ngrams(known, 1), ngrams(known, 2)]) % np.uint64(size)).astype(np.int64)
+    return np.concatenate([ngrams(known, 1).astype(np.uint32) | np.uint32(1), ngrams(known, 2).astype(np.uint32) & ~np.uint32(1)])
 
 
-def _counter(size: int):
+def _packed(values: np.ndarray) -> bytes:
+    """Small numbers compressed, first bytes first."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(content: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(content), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _added(grams: np.ndarray, corpus: np.ndarray, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of sorted distinct n-grams from counts in any order."""
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
+    if not len(grams):
+        return grams, corpus, trusted
+    return grams[starts], np.add.reduceat(corpus[order], starts), np.add.reduceat(trusted[order], starts)
+
+
+def _counter(parts: int):
+    """Count n-grams, and send the counts of each part of the hashes as one packed row."""
+    borders = np.arange(parts + 1, dtype=np.int64) * 2**32 // parts
+
     def totals(found: list[np.ndarray], trusted: list[np.ndarray]) -> pa.RecordBatch:
-        bucket, corpus = np.unique(np.concatenate(found), return_counts=True)
+        grams, corpus = np.unique(np.concatenate(found), return_counts=True)
         good, times = np.unique(np.concatenate([*trusted, found[0][:0]]), return_counts=True)
-        of_good = np.zeros(len(bucket), np.int64)
-        of_good[np.searchsorted(bucket, good)] = times
-        return pa.RecordBatch.from_pydict({"bucket": bucket, "corpus": corpus.astype(np.int64), "trusted": of_good})
+        of_good = np.zeros(len(grams), np.int64)
+        of_good[np.searchsorted(grams, good)] = times
+        cuts = np.searchsorted(grams, borders)
+        rows = [
+            (part, _packed(np.diff(grams[a:b], prepend=np.uint32(0))), _packed(corpus[a:b]), _packed(of_good[a:b]), int(corpus[a:b].sum()))
+            for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
+            if b > a
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "grams", "corpus", "trusted", "total"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -52,10 +78,13 @@ def _counter(size: int):
         held = 0
         for batch in batches:
             for text, good in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                found.append(_buckets(text.encode().split(), hashes, size))
+                grams = _grams(text.encode().split(), hashes)
+                if not len(grams):
+                    continue
+                found.append(grams)
                 if good:
-                    trusted.append(found[-1])
-                held += len(found[-1])
+                    trusted.append(grams)
+                held += len(grams)
                 if held >= HELD:
                     yield totals(found, trusted)
                     found, trusted, held = [], [], 0
@@ -65,50 +94,80 @@ def _counter(size: int):
     return count
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of one part and its buckets' ratios, as a part and its bytes."""
-    for batch in batches:
-        packed = []
-        for places, ratios in zip(batch.column("places").to_pylist(), batch.column("ratios").to_pylist(), strict=True):
-            part = np.zeros(PACKED, np.int8)
-            part[places] = ratios
-            packed.append(part.tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(packed, pa.binary())], names=["part", "packed"])
+def _frequent(least: float):
+    """N-grams with at least ``least`` occurrences, and for words and pairs one row with the rest."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, counts = None, (np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64))
+
+        def sifted() -> pa.RecordBatch:
+            grams, corpus, trusted = counts
+            own = corpus >= least
+            rest = [[c[~own & (grams % 2 == kind)].sum() for kind in (0, 1)] for c in (corpus, trusted)]
+            columns = [np.append(grams[own], np.array([0, 1], np.uint32)), np.append(corpus[own], rest[0]), np.append(trusted[own], rest[1])]
+            arrays = [pa.array(c.astype(np.int64)) for c in columns]
+            alone = pa.array(np.arange(len(columns[0])) < own.sum())
+            return pa.RecordBatch.from_arrays([*arrays, alone], names=["gram", "corpus", "trusted", "alone"])
 
+        for batch in batches:
+            for row in batch.to_pylist():
+                if part not in (None, row["part"]):
+                    yield sifted()
+                    counts = tuple(c[:0] for c in counts)
+                part = row["part"]
+                new = (np.cumsum(_unpacked(row["grams"]), dtype=np.uint32), *(_unpacked(row[n]).astype(np.int64) for n in ("corpus", "trusted")))
+                counts = _added(*(np.concatenate(both) for both in zip(counts, new, strict=True)))
+        if part is not None:
+            yield sifted()
+
+    return sift
+
+
+@dataclass(frozen=True)
+class Ratios:
+    """Log of trusted over corpus frequency: of frequent n-grams, sorted by hash, and of the other pairs and words."""
+
+    grams: np.ndarray
+    own: np.ndarray
+    rest: np.ndarray
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
-    """Log of trusted over corpus frequency for each bucket, in steps of 1 / ``STEPS``, counted over all of
-    ``docs``.
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self.grams):
+            return self.rest[grams % 2]
+        place = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where(self.grams[place] == grams, self.own[place], self.rest[grams % 2])
+
+
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame, least_share: float = LEAST_SHARE) -> Ratios:
+    """Ratios counted over all of ``docs``.
 
     ``trusted_ids`` (``doc_id``) names the trusted documents.  Without any, all ratios are 0 and the score
-    tells nothing.  A bucket takes one byte, so the array is a small fraction of the corpus."""
-    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull())
-    n_words = texts.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
-    size = max(LEAST_BUCKETS, 2 * n_words // PER_BUCKET)
+    tells nothing.  At most ``1 / least_share`` n-grams have a ratio of their own."""
+    spark = docs.sparkSession
     ids = trusted_ids.select(F.col("doc_id").alias("id")).filter("id is not null").distinct()
-    counts = stored(
-        # The ids are sent to the executors, since a few bytes for each spare moving all texts.
-        texts.join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left")
-        .select("text", F.col("id").isNotNull().alias("trusted"))
-        .mapInArrow(_counter(size), "bucket long, corpus long, trusted long")
-        .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
+    # Spark sends the ids to all tasks if they are few, and otherwise joins by a shuffle.
+    texts = docs.select("doc_id", "text").filter("text is not null").join(ids, F.col("doc_id") == F.col("id"), "left")
+    path = new_path(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = texts.select("text", F.col("id").isNotNull().alias("trusted")).mapInArrow(
+        _counter(parts), "part long, grams binary, corpus binary, trusted binary, total long"
     )
-    corpus, trusted = counts.agg(F.sum("corpus"), F.sum("trusted")).first()
-    table = np.zeros(-(-size // PACKED) * PACKED, np.int8)
-    if not trusted:
-        return table[:size]
-    # Buckets without n-grams are never looked up.
-    ratio = F.log((F.col("trusted") + 1) / (F.col("corpus") + 1)) + math.log((corpus + size) / (trusted + size))
-    step = F.greatest(F.lit(-127), F.least(F.lit(127), F.round(STEPS * ratio))).cast("int")
-    parts = (
-        counts.select((F.col("bucket") / PACKED).cast("long").alias("part"), (F.col("bucket") % PACKED).alias("place"), step.alias("ratio"))
-        .groupBy("part").agg(F.collect_list(F.struct("place", "ratio")).alias("all"))
-        .select("part", F.col("all.place").alias("places"), F.col("all.ratio").alias("ratios"))
-        .mapInArrow(_pack, "part long, packed binary")
+    counts = stored(counted, path)
+    total = counts.agg(F.sum("total")).first()[0] or 0
+    found = (
+        counts.drop("total").repartition("part").sortWithinPartitions("part")
+        .mapInArrow(_frequent(least_share * total), "gram long, corpus long, trusted long, alone boolean")
+        .groupBy("gram", "alone").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
+        .toPandas().sort_values("gram")
     )
-    for row in parts.collect():
-        table[row["part"] * PACKED : (row["part"] + 1) * PACKED] = np.frombuffer(row["packed"], np.int8)
-    return table[:size]
+    remove(spark, path)
+    own, rest = found[found["alone"]], found[~found["alone"]]
+    trusted = found["trusted"].sum()
+    if not trusted:
+        return Ratios(np.empty(0, np.uint32), np.empty(0), np.zeros(2))
+    level = np.log((total + len(own)) / (trusted + len(own)))
+    ratio = [np.log((t["trusted"].to_numpy() + 1) / (t["corpus"].to_numpy() + 1)) + level for t in (own, rest)]
+    return Ratios(own["gram"].to_numpy().astype(np.uint32), ratio[0], ratio[1])
 
 
 def repeated_words(hashes: np.ndarray) -> int:
@@ -121,7 +180,7 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int(inside.sum())
 
 
-def _measure(ratios: np.ndarray):
+def _measure(ratios: Ratios):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -130,14 +189,14 @@ def _measure(ratios: np.ndarray):
                 text = text or ""
                 words = text.encode().split()
                 lines = [line for line in text.split("\n") if line.strip(SPACE_CHARS)]
-                grams = _buckets(words, hashes, len(ratios))
+                grams = _grams(words, hashes)
                 measures = (
                     len(words),
                     len(text) - sum(text.count(c) for c in SPACE_CHARS),
                     sum(text.count(c) for c in "#*$%&|<>"),
                     len(lines) - len(set(lines)),
                     repeated_words(hashes.of(words)),
-                    float(ratios[grams].mean()) / STEPS if len(grams) else 0.0,
+                    float(ratios.of(grams).mean()) if len(grams) else 0.0,
                 )
                 for values, value in zip(rows.values(), measures, strict=True):
                     values.append(value)

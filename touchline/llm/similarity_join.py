@@ -6,11 +6,12 @@ shingles is cut into groups of parts, more groups than the allowed differences c
 least one group, then, all parts but ``SPARE`` are equal, and one signature per subset of parts is
 bound to be shared.  No linked pair is missed.
 
-Documents that share a signature are gathered around the smallest of them (the hub).  Short sketches
-go there first; they rule out, without error, documents that can link to nobody.  The rest are compared
-exactly, on their whole sets.  A comparison stops as soon as two documents are known to be
-connected, so a large group of near copies yields a spanning tree and not all of its pairs.  Exact
-copies count as one set throughout."""
+Documents that share a signature are gathered around the smallest of them (the hub).  First, each document is
+compared with one hub alone, which connects most near copies in time that grows with their number.  What is
+connected around a hub then needs no more comparing.  Elsewhere, short sketches rule out, without error,
+documents that can link to nobody not yet connected with them, and the rest are compared exactly, on their
+whole sets.  So a large group of near copies yields a spanning tree and not all of its pairs.  Exact copies
+count as one set throughout."""
 
 from __future__ import annotations
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import load, stored
+from touchline.llm.shared import load, new_path, remove, stored
 from touchline.llm.words import WordHashes, mixed, ngrams
 from touchline.operators.graph import connected_components
 
@@ -35,6 +36,8 @@ BAND = 1.6
 BLOCK_SHINGLES = 1_000_000
 #: The same for sketches, in documents.
 BLOCK_SKETCHES = 10_000
+#: Documents that are compared with one hub in one task.
+WITH_HUB = 1_000
 #: Bits of the sketch that rules out most pairs before their sets are compared.
 SKETCH_BITS = 1024
 #: Sets whose signatures a task remembers having sent.
@@ -121,13 +124,19 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(bool))
 
 
-def close_to(i: int, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sets before the ``i``-th that may link to it by their sketches, and how far apart those are."""
-    apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(1, dtype=np.int64)
-    close = np.flatnonzero(apart <= (100 - percent) * (sizes[:i] + sizes[i]) // (100 + percent))
+def close_to(i: int, sketches: np.ndarray, sizes: np.ndarray, roots: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of other roots that may link to the ``i``-th by their sketches, and how far apart those are."""
+    apart = np.bitwise_count(sketches ^ sketches[i]).sum(1, dtype=np.int64)
+    close = np.flatnonzero((apart <= (100 - percent) * (sizes + sizes[i]) // (100 + percent)) & (roots != roots[i]))
     return close, apart[close]
 
 
+def strays(roots: np.ndarray) -> np.ndarray:
+    """Places of all sets but those of the most frequent root.  Every pair with two roots has one of them."""
+    values, place, times = np.unique(roots, return_inverse=True, return_counts=True)
+    return np.flatnonzero(place != times.argmax()) if len(values) > 1 else np.empty(0, np.int64)
+
+
 def _described(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -185,7 +194,7 @@ def _sets_by_hub(words: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for text, node, hubs in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for text, node, root, hubs in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 elements = shingles(text or "", words, hashes)
                 if not len(elements) or set_id(elements) != node:
                     continue  # another text under a repeated id
@@ -201,11 +210,12 @@ def _sets_by_hub(words: int):
                         pa.array(low, pa.int32()),
                         pa.array(high, pa.int32()),
                         pa.array([node] * len(rows), pa.int64()),
+                        pa.array([root] * len(rows), pa.int64()),
                         pa.ListArray.from_arrays(
                             np.arange(len(rows) + 1, dtype=np.int32) * len(elements), np.tile(elements, len(rows))
                         ),
                     ],
-                    names=["hub", "low", "high", "node", "elements"],
+                    names=["hub", "low", "high", "node", "root", "elements"],
                 )
 
     return send
@@ -218,9 +228,12 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect exactly those of ``sets`` that all links together would connect."""
-    root = list(range(len(sets)))
+def spanning_links(sets: list[np.ndarray], percent: int, roots: list[int] | None = None) -> list[tuple[int, int]]:
+    """Links that connect exactly those of ``sets`` that all links together would connect, where sets with one
+    root are connected already."""
+    known = np.arange(len(sets)) if roots is None else np.array(roots)
+    _, first, place = np.unique(known, return_index=True, return_inverse=True)
+    root = first[place].tolist()
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -230,8 +243,8 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     links = []
     sizes = np.array([len(s) for s in sets])
     sketches = np.stack([sketch(s.view(np.uint64)) for s in sets]).view(np.uint64)
-    for i in range(1, len(sets)):
-        close, apart = close_to(i, sketches, sizes, percent)
+    for i in strays(known).tolist():
+        close, apart = close_to(i, sketches, sizes, known, percent)
         for j in close[np.argsort(apart, kind="stable")].tolist():
             if top(i) != top(j) and similar(sets[i], sets[j], percent):
                 root[top(i)] = top(j)
@@ -239,6 +252,56 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def _with_hub(words: int, percent: int):
+    """Compare each text with its hub's; rows with one hub mostly stand together."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        at, center = None, np.empty(0, np.uint64)
+        for batch in batches:
+            links = []
+            for node, text, hub, hub_text in zip(*(batch.column(n).to_pylist() for n in ("node", "text", "hub", "hub_text")), strict=True):
+                if (hub, hub_text) != at:
+                    at, center = (hub, hub_text), shingles(hub_text or "", words, hashes)
+                elements = shingles(text or "", words, hashes)
+                # Another text under a repeated id is no set of this pair.
+                if len(elements) and len(center) and set_id(elements) == node and set_id(center) == hub:
+                    if similar(elements, center, percent):
+                        links.append((node, hub))
+            ends = list(zip(*links, strict=True)) or [(), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], names=["src", "dst"])
+
+    return compare
+
+
+def links_with_hubs(texts: DataFrame, sets: DataFrame, around: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between each document and the smallest of its hubs, if they are similar: ``src``, ``dst``."""
+    first = around.groupBy("node").agg(F.min("hub").alias("hub"))
+    # A hub's text goes to as many tasks as its documents need.
+    hubs = first.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / WITH_HUB).alias("parts"))
+    ids = sets.select("node", F.col("doc_id").alias("id"))
+    own = first.join(hubs, "hub").join(ids, "node").select("id", "node", "hub", F.pmod("node", "parts").alias("part"))
+    centers = hubs.join(ids.withColumnRenamed("node", "hub"), "hub").select(
+        "id", "hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    )
+    named = F.col("doc_id") == F.col("id")
+    rows = texts.join(own, named).select("node", "hub", "part", "text")
+    centers = texts.join(centers, named).select("hub", "part", F.col("text").alias("hub_text"))
+    return rows.join(centers, ["hub", "part"]).mapInArrow(_with_hub(words, percent), "src long, dst long").distinct()
+
+
+def _open_groups(around: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents (``hub``, ``node``) of the hubs around which not all are connected by ``links`` yet, with a ``root``
+    that only connected ones share."""
+    up = links.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    above = up.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    roots = up.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+    members = around.unionByName(around.select("hub", F.col("hub").alias("node")).distinct())
+    rooted = members.join(roots, "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root"))
+    still = rooted.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    return rooted.join(still.select("hub"), "hub", "left_semi")
+
+
 def _partnered(percent: int):
     """Pass on the documents of each hub that may link to another there; rows arrive sorted by hub and
     block pair."""
@@ -249,12 +312,13 @@ def _partnered(percent: int):
         def passed(group: pa.RecordBatch) -> pa.RecordBatch:
             sizes = group.column("n_shingles").to_numpy()
             sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+            roots = group.column("root").to_numpy()
             partnered = np.zeros(len(sizes), bool)
-            for i in range(1, len(sizes)):
-                close, _ = close_to(i, sketches, sizes, percent)
+            for i in strays(roots):
+                close, _ = close_to(i, sketches, sizes, roots, percent)
                 partnered[close] = True
                 partnered[i] |= len(close) > 0
-            return group.select(["hub", "node"]).filter(pa.array(partnered))
+            return group.select(["hub", "node", "root"]).filter(pa.array(partnered))
 
         for batch in batches:
             if not batch.num_rows:
@@ -276,21 +340,23 @@ def _compared(percent: int):
     """Compare the sets of each hub; rows arrive sorted by hub and block pair."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, nodes, sets = None, [], []
+        key, nodes, roots, sets = None, [], [], []
 
         def linked() -> pa.RecordBatch:
-            links = spanning_links(sets, percent) if len(sets) > 1 else []
+            links = spanning_links(sets, percent, roots) if len(sets) > 1 else []
             ends = [[nodes[pair[side]] for pair in links] for side in (0, 1)]
             return pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], names=["src", "dst"])
 
         for batch in batches:
             keys = zip(*[batch.column(n).to_pylist() for n in ("hub", "low", "high")], strict=True)
             values, offsets = batch.column("elements").values.to_numpy(), batch.column("elements").offsets.to_numpy()
-            for n, (at, node) in enumerate(zip(keys, batch.column("node").to_pylist(), strict=True)):
+            both = (batch.column(n).to_pylist() for n in ("node", "root"))
+            for n, (at, node, root) in enumerate(zip(keys, *both, strict=True)):
                 if at != key:
                     yield linked()
-                    key, nodes, sets = at, [], []
+                    key, nodes, roots, sets = at, [], [], []
                 nodes.append(node)
+                roots.append(root)
                 sets.append(values[offsets[n] : offsets[n + 1]].copy())
         yield linked()
 
@@ -321,11 +387,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .filter("node != hub")
         .distinct()
     )
-    around = stored(around)
-    members = around.unionByName(around.select("hub", F.col("hub").alias("node")).distinct())
+    spark, paths = docs.sparkSession, [new_path(docs.sparkSession) for _ in range(4)]
+    around = stored(around, paths[0])
     sets = described.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
+    near = stored(links_with_hubs(texts, sets, around, words, percent), paths[1])
+    members = stored(_open_groups(around, near), paths[2])
     sketched = members.join(sets, "node").join(
         members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SKETCHES).cast("int").alias("blocks")), "hub"
     )
@@ -333,29 +401,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     partnered = (
         sketched.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .filter((F.col("other") != own) | (F.col("blocks") == 1))
-        .select("hub", F.least("other", own).alias("low"), F.greatest("other", own).alias("high"), "node", "n_shingles", "sketch")
+        .select("hub", F.least("other", own).alias("low"), F.greatest("other", own).alias("high"), "node", "root", "n_shingles", "sketch")
         .repartition("hub", "low", "high")
         .sortWithinPartitions("hub", "low", "high", "node")
-        .mapInArrow(_partnered(percent), "hub long, node long")
+        .mapInArrow(_partnered(percent), "hub long, node long, root long")
         .distinct()
     )
-    members = stored(partnered.join(sets.drop("sketch"), "node"))
-    blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    left = stored(partnered.join(sets.drop("sketch"), "node"), paths[3])
+    blocks = left.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     wanted = (
-        members.join(blocks, "hub")
-        .groupBy("node", F.col("doc_id").alias("id"))
+        left.join(blocks, "hub")
+        .groupBy("node", "root", F.col("doc_id").alias("id"))
         .agg(F.collect_list(F.struct("hub", "blocks")).alias("hubs"))
     )
-    links = stored(
-        docs.select("doc_id", "text")
-        .join(wanted, F.col("doc_id") == F.col("id"))
-        .select("text", "node", "hubs")
-        .mapInArrow(_sets_by_hub(words), "hub long, low int, high int, node long, elements array<long>")
+    links = (
+        texts.join(wanted, F.col("doc_id") == F.col("id"))
+        .select("text", "node", "root", "hubs")
+        .mapInArrow(_sets_by_hub(words), "hub long, low int, high int, node long, root long, elements array<long>")
         .repartition("hub", "low", "high")
         .sortWithinPartitions("hub", "low", "high", "node")
         .mapInArrow(_compared(percent), "src long, dst long")
-        .distinct()
     )
+    links = stored(links.union(near).distinct())
+    for path in paths:
+        remove(spark, path)
     components = sets.join(connected_components(links), "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
