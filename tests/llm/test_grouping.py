@@ -132,7 +132,7 @@ def brute_groups(rows, words, percent):
 def test_similar_documents(documents, odd, none, words, percent):
     for df in (documents[0], odd):
         rows = [(r.doc_id, r.text) for r in df.select("doc_id", "text").collect()]
-        found = similar_documents(df, words, percent).collect()
+        found = similar_documents(df, words, percent).drop("text_hash").collect()
         assert sorted(map(tuple, found), key=str) == sorted(brute_groups(rows, words, percent), key=str)
     assert similar_documents(none).count() == 0
 

@@ -78,11 +78,14 @@ def test_mix_meets_targets(documents, odd, none):
     assert mix(none, ["doc_id"]).count() == 0
 
 
-def test_mixed_texts_are_whole_but_for_one_in_each_source(documents):
+def test_mixed_texts_are_whole_and_meet_targets(documents):
     df, rows = documents
-    texts = {r.doc_id: r.text for r in rows}
+    texts, words = {r.doc_id: r.text for r in rows}, defaultdict(int)
     found = mixed_texts(df).collect()
-    cut = [r for r in found if r.text != texts[r.doc_id]]
-    assert len(cut) <= len({r.source for r in rows})
-    assert all(texts[r.doc_id].startswith(r.text) for r in cut)
+    assert all(r.text == texts[r.doc_id] for r in found)
     assert max(Counter(r.doc_id for r in found).values()) == 2
+    for r in found:
+        words[r.source] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
+    targets = {r.doc.source: r.target for r in mix(df, ["source"]).collect()}
+    largest = max(len((t or "").split()) for t in texts.values())
+    assert all(abs(words[s] - t) <= largest / 2 + 1 for s, t in targets.items())

@@ -1,5 +1,6 @@
 """Operators that judge or change single texts."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -40,9 +41,35 @@ def test_quality_measures(documents, odd, none):
         runs = Counter(zip(words, words[1:], words[2:], strict=False))
         inside = {i + k for i, x in enumerate(zip(words, words[1:], words[2:], strict=False)) if runs[x] > 1 for k in range(3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
+        lines = [x for x in (r.doc.text or "").split("\n") if x.strip(" \t\n\v\f\r")]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", r.doc.text or "")), len(lines) - len(set(lines)))
+        failed = len(words) < 50 or 2 * len(inside) > len(words)
+        assert (r.base_failed, r.kept) == (failed, not failed and r.score >= quality.LEAST_SCORE)
     assert quality.judge_quality(none, none, ["doc_id"]).count() == 0
 
 
+def test_scores_are_mean_log_ratios(documents):
+    """Counted anew with plain Python, words and pairs as they are written."""
+    df, rows = documents
+    grams = {r.doc_id: (w := (r.text or "").encode().split()) + list(zip(w, w[1:], strict=False)) for r in rows}
+    trusted = df.filter("doc_id % 3 = 0").select("doc_id")
+    corpus = Counter(g for found in grams.values() for g in found)
+    good = Counter(g for i, found in grams.items() if i % 3 == 0 for g in found)
+    least = quality.LEAST_SHARE * corpus.total()
+    own = {g for g, n in corpus.items() if n >= least}
+    level = math.log((corpus.total() + len(own)) / (good.total() + len(own)))
+    rest = {}
+    for kind in (bytes, tuple):
+        counts = [sum(n for g, n in c.items() if type(g) is kind and g not in own) for c in (good, corpus)]
+        rest[kind] = math.log((counts[0] + 1) / (counts[1] + 1)) + level
+    apart = []
+    for r in quality.judge_quality(df, trusted, ["doc_id"]).collect():
+        ratios = [math.log((good[g] + 1) / (corpus[g] + 1)) + level if g in own else rest[type(g)] for g in grams[r.doc.doc_id]]
+        apart.append(abs(r.score - sum(ratios) / max(1, len(ratios))))
+    # A few n-grams share their hash with another one.
+    assert sum(a < 1e-3 for a in apart) > 0.9 * len(apart) and max(apart) < 0.05
+
+
 def test_share_of_bad_texts_dropped_does_not_fall_with_size(spark, data_root):
     shares = []
     for size in ("sf0.01", "sf0.1"):

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import SPACE, load, stored, word_count
+from touchline.llm.shared import load, stored, word_count
 
 #: Parts of a source's hashed order.  Positions are summed within a part and shifted by the parts
 #: before it, so no task has to order a whole source.
@@ -95,6 +95,7 @@ def mix(
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
     seed: int = 0,
+    whole: bool = False,
 ) -> DataFrame:
     """Draw a mix of ``share`` times all words of ``docs`` (``doc_id``, ``text``, ``source``).
 
@@ -104,7 +105,8 @@ def mix(
 
     Returns a row for every copy in the mix: ``doc`` (struct of the ``carry`` columns), ``size``,
     ``source_size``, ``target``, ``copy`` (from 0), ``words`` (those taken from the start of the
-    text: all, except in the one document per source that meets the target), ``shard`` and
+    text: all, except in the one document per source that meets the target; with ``whole``, that one is taken whole
+    or left out, whichever ends nearer to the target), ``shard`` and
     ``position`` (sort key in the shard), with ``part`` and ``row`` naming the document.  Documents
     that are not drawn, such as empty ones, have one row with 0 words and no shard.  Rows repeated in
     ``docs`` are mixed as documents of their own; an empty table gives no rows."""
@@ -150,12 +152,17 @@ def mix(
         .withColumn("start", F.col("start") + F.col("offset"))
     )
     wanted = F.round("target").cast("long")
+
+    def words(left):
+        """Words taken of a document before which ``left`` words are still wanted."""
+        return F.when(F.col("size") < 2 * left, F.col("size")).otherwise(0) if whole else F.least("size", left)
+
     copies = F.filter(
         F.transform(
             F.sequence(F.lit(0), F.lit(most - 1)),
             lambda n: F.struct(
                 n.alias("copy"),
-                F.least("size", wanted - n * F.col("source_size") - F.col("start")).alias("words"),
+                words(wanted - n * F.col("source_size") - F.col("start")).alias("words"),
                 (n * F.col("source_size") + F.col("start")).alias("at"),
             ),
         ),
@@ -178,24 +185,11 @@ def mix(
     )
 
 
-def first_words(text, words):
-    """``text`` up to the end of its ``words``-th word."""
-    pieces = F.regexp_extract_all(text, F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
-    return F.array_join(F.slice(pieces, 1, words.cast("int")), "")
-
-
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, repeated or left out as ``mix`` decides, shard by shard
-    in shuffled order.  A document taken in part keeps its first words."""
-    drawn = mix(docs, docs.columns, **options).filter("words > 0")
-    text = F.when(F.col("words") < F.col("size"), first_words(F.col("doc.text"), F.col("words"))).otherwise(
-        F.col("doc.text")
-    )
-    return (
-        drawn.repartition("shard")
-        .sortWithinPartitions("shard", "position")
-        .select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
-    )
+    in shuffled order.  Every text is whole."""
+    drawn = mix(docs, docs.columns, whole=True, **options).filter("words > 0")
+    return drawn.repartition("shard").sortWithinPartitions("shard", "position").select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

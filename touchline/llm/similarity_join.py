@@ -145,11 +145,12 @@ def _described(words: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "node", "sketch"],
+                names=["doc_id", "text_hash", "n_shingles", "node", "sketch"],
             )
 
     return describe
@@ -367,17 +368,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """Group documents (``doc_id``, ``text``) linked by near-equal texts.
 
     Two documents link when their sets of ``words``-word shingles have a Jaccard similarity of at
-    least ``percent`` per cent.  Returns a row for every row of ``docs``: ``doc_id``, ``n_shingles``
-    and ``component_id``, the smallest ``doc_id`` that links lead to.  A document without words is
+    least ``percent`` per cent.  Returns a row for every row of ``docs``: ``doc_id``, ``n_shingles``,
+    ``component_id``, the smallest ``doc_id`` that links lead to, and ``text_hash`` (``xxhash64``), which tells
+    rows of one id apart.  A document without words is
     linked with nothing, and neither is one without an id.  Repeated rows are returned as often as they
     occur."""
     texts = docs.select("doc_id", "text")
     described = stored(
-        texts.mapInArrow(
-            _described(words), docs.select("doc_id").schema.add("n_shingles", "long").add("node", "long").add("sketch", "binary")
+        texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+            _described(words),
+            docs.select("doc_id").schema.add("text_hash", "long").add("n_shingles", "long").add("node", "long").add("sketch", "binary"),
         )
     ).withColumn("node", F.when(F.col("doc_id").isNotNull(), F.col("node")))
-    prints = described.select("doc_id", "n_shingles", "node")
+    prints = described.select("doc_id", "text_hash", "n_shingles", "node")
     # Signatures take more room than texts, so they go straight to where they meet and are not stored.
     sharing = Window.partitionBy("signature")
     around = (
@@ -431,11 +434,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     smallest = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = components.join(smallest, "component").select("node", "component_id")
     return prints.join(found, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
     )
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the group that a similarity of 85 per cent on four-word shingles puts
     them in."""
-    return similar_documents(load(spark, folder, "documents"), words=4, percent=85)
+    return similar_documents(load(spark, folder, "documents"), words=4, percent=85).drop("text_hash")
