@@ -36,10 +36,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies.  Documents without words
-    or without an id stay."""
+    or without an id stay, and so does another text under the id of a copy."""
     groups = similarity_join.similar_documents(docs, words=5, percent=80)
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = groups.filter("doc_id != component_id").select("doc_id", "text_hash").distinct()
+    same = (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, same, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
