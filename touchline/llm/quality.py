@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import SPACE_CHARS, load, new_path, remove, stored
+from touchline.llm.shared import SPACE_CHARS, load, new_path, remove, sent_if_few, stored
 from touchline.llm.words import WordHashes, ngrams
 
 #: Least share of the corpus's n-grams for a log ratio of its own, which bounds how many there are.
@@ -145,8 +145,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, least_share: float = LEA
     tells nothing.  At most ``1 / least_share`` n-grams have a ratio of their own."""
     spark = docs.sparkSession
     ids = trusted_ids.select(F.col("doc_id").alias("id")).filter("id is not null").distinct()
-    # Spark sends the ids to all tasks if they are few, and otherwise joins by a shuffle.
-    texts = docs.select("doc_id", "text").filter("text is not null").join(ids, F.col("doc_id") == F.col("id"), "left")
+    texts = docs.select("doc_id", "text").filter("text is not null").join(sent_if_few(ids), F.col("doc_id") == F.col("id"), "left")
     path = new_path(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = texts.select("text", F.col("id").isNotNull().alias("trusted")).mapInArrow(

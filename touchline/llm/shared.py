@@ -43,6 +43,12 @@ def remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def sent_if_few(rows: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``rows`` of a few numbers each, to be sent to all tasks of a join if there are at most ``most``.  That spares
+    moving the texts that they are joined with; more rows are joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def word_count(text: Column) -> Column:
     """Number of words (runs of anything but white space); 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")

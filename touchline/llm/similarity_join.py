@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import load, new_path, remove, stored
+from touchline.llm.shared import load, new_path, remove, sent_if_few, stored
 from touchline.llm.words import WordHashes, mixed, ngrams
 from touchline.operators.graph import connected_components
 
@@ -286,8 +286,8 @@ def links_with_hubs(texts: DataFrame, sets: DataFrame, around: DataFrame, words:
         "id", "hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     )
     named = F.col("doc_id") == F.col("id")
-    rows = texts.join(own, named).select("node", "hub", "part", "text")
-    centers = texts.join(centers, named).select("hub", "part", F.col("text").alias("hub_text"))
+    rows = texts.join(sent_if_few(own), named).select("node", "hub", "part", "text")
+    centers = texts.join(sent_if_few(centers), named).select("hub", "part", F.col("text").alias("hub_text"))
     return rows.join(centers, ["hub", "part"]).mapInArrow(_with_hub(words, percent), "src long, dst long").distinct()
 
 
@@ -418,7 +418,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .agg(F.collect_list(F.struct("hub", "blocks")).alias("hubs"))
     )
     links = (
-        texts.join(wanted, F.col("doc_id") == F.col("id"))
+        texts.join(sent_if_few(wanted), F.col("doc_id") == F.col("id"))
         .select("text", "node", "root", "hubs")
         .mapInArrow(_sets_by_hub(words), "hub long, low int, high int, node long, root long, elements array<long>")
         .repartition("hub", "low", "high")
