@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from touchline.llm.alignment import align_tokens, aligned_documents, linked_ids, merge_runs, token_groups
+from touchline.llm.pieces import Vocabulary
 from touchline.llm.token_counts import count_in_chunks, count_tokens, token_counts_of_documents
 from touchline.llm.vocabularies import encoder, read_file, tokenizer_path
 
@@ -117,3 +119,12 @@ def test_runs_merge_by_id():
     runs = [(np.array([1 << 20 | 5, 1 << 20 | 7, 3 << 20 | 5]), np.array([2, 1, 4])), (np.array([1 << 20 | 7]), np.array([9]))]
     merged = [(code, ids.tolist(), links.tolist()) for code, ids, links, _ in merge_runs(runs)]
     assert merged == [(1, [5, 7], [2, 10]), (3, [5], [4])]
+
+
+def test_models_that_do_not_merge_are_refused():
+    """The given model, declared to be of another kind for the test."""
+    form = model_format.ModelProto()
+    form.ParseFromString(read_file(tokenizer_path(PIECES)))
+    form.trainer_spec.model_type = 1
+    with pytest.raises(ValueError, match="byte-pair"):
+        Vocabulary(form.SerializeToString())

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from touchline.llm.shared import load
+from touchline.llm.vocabularies import Pieces
 
 SPACE_MARK = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -78,6 +79,8 @@ class Vocabulary:
     """A byte-pair SentencePiece model as arrays, small enough to send to every task."""
 
     def __init__(self, model: bytes) -> None:
+        if not Pieces(model).local:
+            raise ValueError("only byte-pair SentencePiece models that leave texts as they are can be used")
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(source.vocab_size())
         text = [source.id_to_piece(i) for i in ids]
