@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -153,6 +154,65 @@ def test_headline_and_lead_outside_the_body_stay(spark, element):
     assert texts == [f"Head {i}\n\nLead {i}\n\n{(f'word{i} ' * 90).strip()}\n\nEnd {i}" for i in range(6)]
 
 
+PARAGRAPH = "<p>Made-up words of an article.</p>"
+SHOWN = "Made-up words of an article."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article>{}<section id=related-work><p>Kept</section><div class=share-prices>Too</div></article>", "{}\n\nKept\n\nToo"),
+        ("<article>{}<h2 id=search>The search</h2><div class='share-buttons'>Post</div></article>", "{}\n\nThe search"),
+        ("<div id=header>Site</div><div id=main-wrapper><header>Site</header>{}</div>", "{}"),
+        ("<body><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>{}<ul><li><a href=/a>About</a></ul>", "{}"),
+        ("<body>{}<p class=footer>F</p><p class=ad>A</p><li class=comment>C</li><p>End", "{}\n\nEnd"),
+        ("<form id=page><main><h1>Head</h1>{}</main></form><form>Mail <p>us</form>", "Head\n\n{}"),
+        ("<div title='a > b'>{}</div><a name=x>plain", "{}\n\nplain"),
+    ],
+)
+def test_elements_are_judged_by_kind_and_name(page, text):
+    assert html_text.main_text(page.format(PARAGRAPH)) == text.format(SHOWN)
+
+
+@pytest.mark.parametrize("part", ["<a b ", "<div>", "<a '>' ", "<a x=\"", "<script ", "</section>", "<li>x"])
+def test_time_for_broken_markup_grows_with_its_length(part):
+    def seconds(count):
+        began = time.process_time()
+        html_text.main_text("<div>" * 500 + part * count)
+        return time.process_time() - began
+
+    # Four times the length would take sixteen times as long if parts were searched again.
+    assert seconds(80_000) < 10 * seconds(20_000) + 0.2
+
+
+def test_texts_with_the_vector_of_a_container_are_the_template(spark):
+    notice = "<div class=x>Closed on Monday</div>"
+    pages = [
+        f"<div class=top>Our made-up paper</div>{notice if i != 2 else ''}<div class=c><p>Text {i} is long enough</p>"
+        f"{'<p>As ever</p>' if i else ''}</div>"
+        for i in range(5)
+    ]
+    rows = spark.createDataFrame([("a", p) for p in [*pages, pages[0]]], "host string, html string")
+    vectors = {}
+    for n, page in enumerate(map(html_text.Page, [*pages, pages[0]])):
+        for token in [*page.key, *map(page.token, page.blocks)]:
+            vectors.setdefault(token, [0] * 6)[n] += 1
+    containers = {tuple(vectors[k]) for p in pages for k in html_text.Page(p).key}
+    texts = {page.token(b) for page in map(html_text.Page, pages) for b in page.blocks}
+    want = {t for t in texts if tuple(vectors[t]) in containers and sum(map(bool, vectors[t])) > 3}
+    [found] = html_text.templates(rows).collect()
+    assert set(found.fixed) == want and len(want) == 2
+    # "As ever" stands on most pages too, but inside the article.
+    assert html_text.main_text(pages[1], want) == "Text 1 is long enough\n\nAs ever"
+
+
+def test_two_pages_show_a_template_and_no_pages_none(spark):
+    assert article_texts(spark, [f"<div>Our made-up paper</div><div class=c><p>Text {i}</div>" for i in range(2)]) == ["Text 0", "Text 1"]
+    assert article_texts(spark, ["<div>Same</div><p>page"] * 3) == ["Same\n\npage"] * 3
+    none = spark.createDataFrame([], "page_id long, url string, html string, host string, text string")
+    assert html_text.extract_text(none, ["page_id", "host", "text"]).count() == 0
+
+
 @pytest.mark.parametrize("table", ["documents", "none"])
 def test_stages_keep_the_columns(spark, sf001, documents, table):
     docs = documents[0] if table == "documents" else documents[0].limit(0)
