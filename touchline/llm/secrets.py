@@ -2,12 +2,14 @@
 
 Strong findings stand alone: assigned secrets, access key ids and long hexadecimal runs.  Weak
 candidates (an account name, an opaque string, an address) are common in harmless text, so each is
-reported only when the parts that complete it stand within its scope.  The search for them is an
-interval join: both sides are sorted and non-overlapping, so one binary search per candidate does it."""
+reported only when the parts that complete it stand within its scope: the record around it (lines
+without an empty one between them) and the characters next to it.  The search for them is an interval
+join: both sides are sorted and non-overlapping, so one binary search per candidate does it."""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +22,10 @@ from touchline.llm.shared import load
 
 #: Kinds in the order in which findings at one place are listed.
 KINDS = ("assign", "access", "hex", "account", "opaque", "endpoint")
-#: Characters on either side of a part that belong to its scope.
+#: Characters on either side of a part that belong to its scope, whatever lines they are on.
 REACH = 200
+#: A record: lines that are neither empty nor as long as those of running text.
+RECORD = re.compile(r"(?:^[^\n]{1,200}+(?:\n|\Z))++", re.M)
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
@@ -39,24 +43,28 @@ def _found(pattern: re.Pattern[str], text: str) -> Spans:
     return [m.span() for m in pattern.finditer(text)]
 
 
-def _in_scope(candidates: Spans, parts: Spans, reach: int) -> Spans:
-    """Candidates with a part within ``reach`` characters."""
+def _scopes(candidates: Spans, text: str, reach: int) -> Spans:
+    """The scope of each candidate."""
+    records = _found(RECORD, text) if candidates else []
+    scopes = []
+    for start, end in candidates:
+        n = bisect_right(records, (start, len(text))) - 1
+        first, last = records[n] if n >= 0 and start < records[n][1] else (start, end)
+        scopes.append((min(first, start - reach), max(last, end + reach)))
+    return scopes
+
+
+def _meeting(candidates: Spans, scopes: Spans, parts: Spans) -> Spans:
+    """Candidates with one of ``parts`` in their scope."""
     if not candidates or not parts:
         return []
     starts, ends = np.array(sorted(parts)).T
-    begin, end = np.array(candidates).T
-    ends = np.maximum.accumulate(ends)
-    first = np.searchsorted(ends, begin - reach)
-    near = (first < len(starts)) & (starts[np.minimum(first, len(starts) - 1)] <= end + reach)
+    begin, end = np.array(scopes).T
+    first = np.searchsorted(np.maximum.accumulate(ends), begin, "right")
+    near = (first < len(starts)) & (starts[np.minimum(first, len(starts) - 1)] < end)
     return [c for c, n in zip(candidates, near.tolist(), strict=True) if n]
 
 
-def _apart(candidates: Spans, taken: Spans) -> Spans:
-    """Candidates that do not overlap any span of ``taken``."""
-    inside = set(_in_scope(candidates, taken, -1))
-    return [c for c in candidates if c not in inside]
-
-
 def find_secrets(text: str, reach: int = REACH) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every finding, by start and then in the order of ``KINDS``."""
     lower = text.lower()
@@ -67,14 +75,18 @@ def find_secrets(text: str, reach: int = REACH) -> list[tuple[int, int, str]]:
     found["hex"] = _found(HEX, text)
     assigned, access = found.get("assign", []), found["access"]
     accounts = _found(ACCOUNT, text) if any(w in lower for w in ACCOUNT_WORDS) else []
-    if access or accounts or assigned:
+    identifiers = [*access, *accounts]
+    if identifiers:
         taken = [*assigned, *access, *found["hex"]]
-        opaque = _apart(_found(OPAQUE, text), taken) if access or accounts else []
-        identifiers, secrets = [*access, *accounts], [*assigned, *opaque]
-        found["account"] = _in_scope(accounts, secrets, reach)
-        found["opaque"] = _in_scope(opaque, identifiers, reach)
-        if identifiers and secrets:
-            found["endpoint"] = _in_scope(_in_scope(_found(ENDPOINT, text), identifiers, reach), secrets, reach)
+        opaque = _found(OPAQUE, text)
+        overlapping = set(_meeting(opaque, opaque, taken))
+        opaque = [span for span in opaque if span not in overlapping]
+        secrets = [*assigned, *found["hex"], *opaque]
+        found["account"] = _meeting(accounts, _scopes(accounts, text, reach), secrets)
+        found["opaque"] = _meeting(opaque, _scopes(opaque, text, reach), identifiers)
+        if secrets:
+            endpoints = _meeting(addresses := _found(ENDPOINT, text), _scopes(addresses, text, reach), identifiers)
+            found["endpoint"] = _meeting(endpoints, _scopes(endpoints, text, reach), secrets)
     rows = [(start, KINDS.index(kind), end) for kind, spans in found.items() for start, end in spans]
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(rows)]
 
