@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import time
 from collections import Counter
@@ -114,6 +115,41 @@ def test_ids_equal_those_of_the_format_and_restore_the_text(documents, odd, none
     assert pieces.encode(none, model, ["doc_id"]).count() == 0
 
 
+def test_long_words_are_encoded_in_parts(documents):
+    content = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    chance = random.Random(5)
+    parts = ["the", "ing", "er", "=", "==", "-", "aa", "日", "本", "é", "\U0001f600", "Z9", "_"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(60, 500))) for _ in range(300)]
+    texts += ["".join(chance.choices("のはをにがとでした日語大学東京会社年月人", k=20_000)), "=" * 600, "-" * 193 + "é" * 400]
+    encoder = pieces.Encoder(pieces.Vocabulary(content))
+    ids, offsets = encoder.encode(texts)
+    want = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)] == want
+
+
+def test_parts_of_a_credential_meet_in_records_and_nearby():
+    # All credentials here are made up for the test.
+    digest, note = "0123456789abcdef" * 2, "note: nothing to see here\n"
+
+    def kinds(text):
+        return [k for _, _, k in secrets.find_secrets(text)]
+
+    assert kinds(f"login: robin at https://store.example.com key {digest}") == ["account", "endpoint", "hex"]
+    assert kinds(f"login: robin\n{note * 20}{digest}") == ["account", "hex"]
+    assert kinds(f"login: robin\n\n{note * 20}{digest}") == ["hex"]
+    assert kinds("login: robin\n" * 3) == []
+
+
+def test_base_findings_equal_a_plain_scan(documents, odd):
+    word = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.A | re.I)
+    for df in (documents[0], odd):
+        for r in secrets.scan_secrets(df, ["text"]).collect():
+            text = r.doc.text or ""
+            want = [(*m.span(), "assign") for m in word.finditer(text) if len(m[1]) >= 6]
+            want += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+            assert sorted(want) == sorted(tuple(s) for s in r.secrets if s.kind in ("assign", "access"))
+
+
 PAGE = (
     "<html><head><title>t</title></head><body><div class='menu'><a href='/'>Home</a></div><div id=c{n}>"
     "<h1>Head {n}</h1><p>First &amp; long text of page {n}.<br>More &lt;b&gt;<p>Second one{n}</div>"

@@ -8,7 +8,10 @@ The vocabularies are byte-pair ones, in which merge order and not a sum of score
 of a step is therefore the length of the piece if it may follow the piece before it, and nothing
 otherwise.  Two pieces may stand side by side when no merge across their border would have come before
 the merges that made them.  At each position exactly one piece passes, and the path through them is
-the one that merging would give."""
+the one that merging would give.
+
+Long words are cut into overlapping parts that advance together.  Neighbours alone decide whether a border
+holds, so two parts are spliced at any piece that both have at the same place."""
 
 from __future__ import annotations
 
@@ -33,6 +36,8 @@ NEVER = np.iinfo(np.int64).max
 REMEMBERED = 400_000
 #: Texts encoded together.
 TEXTS = 2_000
+#: Characters of a long word that are encoded at once, and those before them that overlap with the last part.
+PART, OVERLAP = 192, 64
 
 
 def _code_points(words: list[str]) -> np.ndarray:
@@ -93,6 +98,8 @@ class Vocabulary:
         ]
         normal = {text[i]: i for i in ids if not special[i] and not source.is_byte(i)}
         self.longest = max(map(len, normal))
+        #: Characters of each piece; the last one stands for an unknown character.
+        self.lengths = [len(t) for t in text] + [1]
         # Merges run from the best score down; pieces of one score are the same string or all spaces.
         self.rank = np.full(self.size + 1, -1, np.int64)
         for place, i in enumerate(sorted((i for t, i in normal.items() if len(t) > 1), key=lambda i: -source.get_score(i))):
@@ -201,6 +208,12 @@ class Vocabulary:
         return paths
 
 
+def _parts(word: str) -> list[tuple[int, str]]:
+    """Overlapping parts of a word with their places; a short word is one part."""
+    starts = [max(0, at - OVERLAP) for at in range(0, len(word), PART)]
+    return [(start, word[start : at + PART]) for start, at in zip(starts, range(0, len(word), PART), strict=True)]
+
+
 class Encoder:
     """Encodes and decodes batches of texts with one vocabulary.
 
@@ -223,13 +236,35 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> None:
         by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(len(word), []).append(word)
+        for part in {part for word in words for _, part in _parts(word)}:
+            by_length.setdefault(len(part), []).append(part)
+        paths: dict[str, list[int]] = {}
         for alike in by_length.values():
-            for word, path in zip(alike, self.vocabulary.segment(alike), strict=True):
-                if self.vocabulary.size in path:
-                    path = self._with_bytes(word, path)
-                self.known[word] = array("i", path).tobytes()
+            paths.update(zip(alike, self.vocabulary.segment(alike), strict=True))
+        for word in words:
+            path = paths[word] if len(word) <= PART else self._spliced(word, paths)
+            if self.vocabulary.size in path:
+                path = self._with_bytes(word, path)
+            self.known[word] = array("i", path).tobytes()
+
+    def _spliced(self, word: str, paths: dict[str, list[int]]) -> list[int]:
+        """Pieces of a long word from those of its parts.  Where two parts have no piece in common, as in a
+        long run of one character, the word is encoded at once."""
+        done: list[tuple[int, int]] = []  # place and piece
+        for start, part in _parts(word):
+            path, place = [], start
+            for piece in paths[part]:
+                path.append((place, piece))
+                place += self.vocabulary.lengths[piece]
+            if done:
+                places = {found: n for n, found in enumerate(path)}
+                while done and done[-1] not in places and done[-1][0] >= start:
+                    done.pop()
+                if not done or done[-1] not in places:
+                    return self.vocabulary.segment([word])[0]
+                path = path[places[done.pop()] :]
+            done += path
+        return [piece for _, piece in done]
 
     def _with_bytes(self, word: str, path: list[int]) -> list[int]:
         """Spell unknown characters in bytes."""
