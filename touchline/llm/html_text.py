@@ -245,8 +245,7 @@ def templates(pages: DataFrame) -> DataFrame:
         )
         .filter("frames")
     )
-    # Every page has the token 0, which counts the host's pages.
-    every = tokens.filter("container and token = 0").select("host", F.col("pages").alias("all_pages"))
+    every = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     classes = (
         tokens.join(every, "host")
         .filter("2 * pages > all_pages")
