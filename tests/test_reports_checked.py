@@ -206,3 +206,14 @@ def test_approx_teammates_close_to_brute_force(spark, sf001, stage):
     for p, others in mates.items():
         assert got[p].shared_games == shared[p]
         assert abs(got[p].approx_teammates - len(others)) <= 0.05 * len(others) + 1
+
+
+@pytest.mark.parametrize("lo, hi", [(0.0, 1.0), (900.0, 950.0), (5.0, 5.0), (2.0, 9.0), (6.0, 7.0)])
+def test_medians_stay_exact_when_the_guessed_bounds_miss(spark, lo, hi):
+    from touchline.plans.valuations import exact_medians
+
+    values = {2019: [5.0], 2020: [3.0, 5.0, 5.0, 8.0], 2021: [1.0, 4.0, 6.0, 100.0], 2022: [7.0, 7.0, 2.0, None]}
+    rows = spark.createDataFrame([(y, v) for y, vs in values.items() for v in vs], "year int, v double")
+    bounds = spark.createDataFrame([(y, lo, hi) for y in values], "year int, lo double, hi double")
+    want = {y: float(np.median([v for v in vs if v is not None])) for y, vs in values.items()}
+    assert {r.year: r.median_value for r in exact_medians(rows, bounds).collect()} == want

@@ -70,47 +70,65 @@ def peak_valuation(valuations: DataFrame) -> DataFrame:
     )
 
 
+def exact_medians(yearly: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Exact median of ``v`` per ``year``, ranking only the values near the middle.
+
+    ``bounds`` holds two guesses per year, ``lo`` <= ``hi``, that should enclose the
+    middle values.  Counting decides which of the three ranges (below, between,
+    above) really hold the middle ranks, and only values of these are ranked.  A
+    poor guess therefore costs time but never changes the result.  NULL values are
+    left out.  ``bounds`` is broadcast: one row per calendar year."""
+    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+    ranges = yearly.filter(v.isNotNull()).join(F.broadcast(bounds), "year").select(
+        "year", "v", F.when(v < lo, 0).when(v <= hi, 1).otherwise(2).alias("range")
+    )
+    counts = ranges.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("range") == 0).alias("below"),
+        F.count_if(F.col("range") < 2).alias("up_to_hi"),
+    )
+
+    def range_of(rank: str):
+        return F.when(F.col(rank) <= F.col("below"), 0).when(F.col(rank) <= F.col("up_to_hi"), 1).otherwise(2)
+
+    middle = (
+        counts.withColumns(
+            {"lower_rank": F.floor((F.col("n") + 1) / 2), "upper_rank": F.floor(F.col("n") / 2) + 1}
+        )
+        .withColumns({"first": range_of("lower_rank"), "last": range_of("upper_rank")})
+        .withColumn(
+            "skipped", F.when(F.col("first") == 0, 0).when(F.col("first") == 1, F.col("below")).otherwise(F.col("up_to_hi"))
+        )
+        .select("year", "lower_rank", "upper_rank", "first", "last", "skipped")
+    )
+    running = Window.partitionBy("year").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        ranges.join(F.broadcast(middle), "year")
+        .filter(F.col("range").between(F.col("first"), F.col("last")))
+        .groupBy("year", "v", "lower_rank", "upper_rank", "skipped")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("rank", F.col("skipped") + F.sum("copies").over(running))
+    )
+    lower = F.min(F.when(F.col("rank") >= F.col("lower_rank"), v))
+    upper = F.min(F.when(F.col("rank") >= F.col("upper_rank"), v))
+    return ranked.groupBy("year").agg(((lower + upper) / 2).alias("median_value"))
+
+
 def valuation_summary_by_year(valuations: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per calendar year: valuations, distinct players, exact mean and exact median.
 
-    The median is exact without sorting a whole year: a quantile sketch (rank error
-    at most n / ``accuracy``) brackets the middle ranks with two values, the values
-    below the bracket are counted, and only the few values inside it are ranked."""
+    A quantile sketch (rank error about n / ``accuracy``) guesses two values around
+    the middle, and :func:`exact_medians` ranks the few values between them."""
     margin = 4.0 / accuracy
     yearly = valuations.select("player_id", F.year("date").alias("year"), F.col(VALUE).alias("v"))
-    basics = yearly.groupBy("year").agg(
+    around = F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
+    bounds = yearly.groupBy("year").agg(around.alias("b")).select("year", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+    summary = yearly.groupBy("year").agg(
         F.count(F.lit(1)).alias("valuations"),
         F.count_distinct("player_id").alias("players"),
         F.avg("v").alias("mean_value"),
-        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
-    )
-    bounds = basics.select("year", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    marked = yearly.select("year", "v").join(bounds, "year")
-    below = marked.groupBy("year").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (
-        marked.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("year", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    running = Window.partitionBy("year").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = (
-        inside.join(below, "year")
-        .join(basics.select("year", F.col("valuations").alias("n")), "year")
-        .withColumn("upto", F.col("below") + F.sum("c").over(running))
-    )
-    lower_rank = F.floor((F.col("n") + 1) / 2)
-    upper_rank = F.floor(F.col("n") / 2) + 1
-    medians = located.groupBy("year").agg(
-        F.min(F.when(F.col("upto") >= lower_rank, F.col("v"))).alias("lower"),
-        F.min(F.when(F.col("upto") >= upper_rank, F.col("v"))).alias("upper"),
-    )
-    return basics.join(medians, "year").select(
-        "year",
-        "valuations",
-        "players",
-        "mean_value",
-        ((F.col("lower") + F.col("upper")) / 2).alias("median_value"),
     )
+    return summary.join(exact_medians(yearly, bounds), "year")
 
 
 def approx_value_quantiles(
@@ -122,7 +140,8 @@ def approx_value_quantiles(
     A bounded-memory quantile sketch proposes a value per quantile; one more
     aggregation counts, for each proposal, the values at or below it and below it,
     and the next smaller value is taken instead when its rank is closer to the
-    target, which keeps runs of tied values from pushing the rank past the target."""
+    target, which keeps runs of tied values from pushing the rank past the target.
+    The proposals, a few rows per calendar year, are broadcast to the values."""
     yearly = valuations.select(F.year("date").alias("year"), F.col(VALUE).alias("v"))
     sketch = yearly.groupBy("year").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(quantiles), accuracy).alias("q")
@@ -131,7 +150,7 @@ def approx_value_quantiles(
         "target", F.element_at(F.array(*[F.lit(q) for q in quantiles]), F.col("i") + 1) * F.col("n")
     )
     ranked = (
-        yearly.join(proposals, "year")
+        yearly.join(F.broadcast(proposals), "year")
         .groupBy("year", "n", "i", "target", "proposal")
         .agg(
             F.count_if(F.col("v") <= F.col("proposal")).alias("at_or_below"),
