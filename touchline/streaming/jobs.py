@@ -31,13 +31,13 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def arrival_order() -> list:
-    """Columns ordering rows as they arrive: file age, file path, row within file."""
-    return [
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.row_index").alias("row_index"),
-    ]
+def arrival_order(by_name: bool = False) -> list:
+    """Columns ordering rows as they arrive: file age, file path, row within file.
+
+    With ``by_name`` the age is left out.  Use it when several tasks write the files
+    of one delivery at once, so that their names, not their ages, give their order."""
+    age = [] if by_name else [F.col("_metadata.file_modification_time").alias("file_time")]
+    return [*age, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index")]
 
 
 @dataclass
@@ -153,14 +153,14 @@ def live_scores(stage_events: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(raw_events: DataFrame) -> DataFrame:
+def first_arrivals(raw_events: DataFrame, by_name: bool = False) -> DataFrame:
     """Per event id with a date, the date and type of its first row to arrive.
 
-    The state per id is the minimum of (file age, file path, row index, date,
-    type), so the earliest row wins however the stream is cut into batches."""
+    The state per id is the minimum of :func:`arrival_order`, date and type, so the
+    earliest row wins however the stream is cut into batches."""
     return (
         raw_events.filter(F.col("game_event_id").isNotNull() & F.col("date").isNotNull())
-        .select("game_event_id", F.struct(*arrival_order(), "date", "type").alias("first"))
+        .select("game_event_id", F.struct(*arrival_order(by_name), "date", "type").alias("first"))
         .groupBy("game_event_id")
         .agg(F.min("first").alias("first"))
         .select("game_event_id", F.col("first.date").alias("date"), F.col("first.type").alias("type"))
