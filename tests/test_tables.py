@@ -1,6 +1,7 @@
 """Tables with states: replaced, restored and cleaned up while others read them."""
 
 import os
+import threading
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException
 from touchline.jobs import reports, stage
 from touchline.plans.contracts import CONTRACTS
 from touchline.plans.stage import run_stage
-from touchline.sources.tables import MissingTableError, TableStore, warehouse_for
+from touchline.sources.tables import MissingTableError, Table, TableStore, read_text, warehouse_for, write_new_text
 
 
 def rows(df):
@@ -52,6 +53,36 @@ def test_an_unfinished_write_makes_no_table(spark, tmp_path):
     assert rows(store.read("stage", "t")) == [(1,), (2,)]
 
 
+def test_states_are_read_while_others_are_committed(spark, tmp_path):
+    store, done = TableStore(spark, str(tmp_path / "wh")), threading.Event()
+
+    def commit():
+        try:
+            for n in range(150):
+                store.commit({f"stage/t{n}": Table((), n)})
+        finally:
+            done.set()
+
+    writer = threading.Thread(target=commit)
+    writer.start()
+    try:
+        while not done.is_set():
+            state = store.state()
+            assert len(state.tables) == state.number
+    finally:
+        writer.join()
+    assert len(store.state().tables) == 150
+
+
+def test_a_text_file_is_written_once(spark, tmp_path):
+    path = str(tmp_path / "texts" / "a")
+    write_new_text(spark, path, "first")
+    with pytest.raises(FileExistsError):
+        write_new_text(spark, path, "second")
+    assert read_text(spark, path) == "first"
+    assert [p.name for p in (tmp_path / "texts").iterdir() if not p.name.startswith(".")] == ["a"]
+
+
 def test_all_tables_are_restored_together(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     first = store.commit({f"stage/{n}": store.write(numbers(spark, 1, 1), "stage", n) for n in ("a", "b")}, "first")
