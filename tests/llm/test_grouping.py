@@ -9,7 +9,7 @@ import pytest
 
 from touchline.llm.exact_dedup import exact_duplicates, frequent_values
 from touchline.llm.line_dedup import without_shared_lines
-from touchline.llm.similarity_join import shingles, signatures, similar_documents, spanning_links
+from touchline.llm.similarity_join import Sketches, shingles, signatures, similar_documents, sketch, spanning_links
 from touchline.llm.words import WordHashes
 
 WS = re.compile(r"[\x20\x09-\x0D]+")
@@ -175,3 +175,16 @@ def test_only_strays_are_compared():
     sets = [np.unique(np.append(base[draw.random(300) < 0.97], draw.integers(0, 2**62, 3))) for _ in range(40)]
     assert spanning_links(sets, 80, [5] * 40) == []
     assert len(spanning_links(sets, 80, [5] * 30 + list(range(10, 20)))) == 10
+
+
+def test_sketches_tell_large_sets_apart_and_lose_no_link():
+    draw = np.random.default_rng(3)
+    sets = []
+    for size in (300, 1000, 3000, 20_000):
+        base = draw.integers(0, 2**62, size, dtype=np.uint64)
+        sets += [base, np.append(base, draw.integers(0, 2**62, size // 10, dtype=np.uint64))]
+    sketches = Sketches([sketch(s) for s in sets], np.array([len(s) for s in sets]), np.arange(len(sets)))
+    for i in range(len(sets)):
+        close, apart = sketches.close_to(i, 80)
+        assert close.tolist() == [i ^ 1]
+        assert apart[0] <= abs(len(sets[i]) - len(sets[i ^ 1]))

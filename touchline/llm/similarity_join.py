@@ -38,7 +38,8 @@ BLOCK_SHINGLES = 1_000_000
 BLOCK_SKETCHES = 10_000
 #: Documents that are compared with one hub in one task.
 WITH_HUB = 1_000
-#: Bits of the sketch that rules out most pairs before their sets are compared.
+#: Least bits of the sketch that rules out most pairs before their sets are compared.  It has as many bits as
+#: the set has elements, or up to twice as many, since a fuller sketch tells sets apart no more.
 SKETCH_BITS = 1024
 #: Sets whose signatures a task remembers having sent.
 REMEMBERED = 200_000
@@ -118,17 +119,45 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """Parity of the number of elements that fall on each of the sketch's bits.  Sketches differ in at
-    most as many bits as the sets differ in elements."""
-    counts = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    """Parity of the number of elements that fall on each of the sketch's bits.  Sketches of one width differ in
+    at most as many bits as the sets differ in elements."""
+    bits = SKETCH_BITS
+    while bits < len(elements):
+        bits *= 2
+    counts = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool))
 
 
-def close_to(i: int, sketches: np.ndarray, sizes: np.ndarray, roots: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sets of other roots that may link to the ``i``-th by their sketches, and how far apart those are."""
-    apart = np.bitwise_count(sketches ^ sketches[i]).sum(1, dtype=np.int64)
-    close = np.flatnonzero((apart <= (100 - percent) * (sizes + sizes[i]) // (100 + percent)) & (roots != roots[i]))
-    return close, apart[close]
+class Sketches:
+    """The sketches of several sets, with their ``sizes`` and ``roots``.  Sets with one root are connected already."""
+
+    def __init__(self, sketches: list[np.ndarray], sizes: np.ndarray, roots: np.ndarray) -> None:
+        self.sizes, self.roots = sizes, roots
+        self.widths = np.array([len(s) for s in sketches])
+        #: For each width, the sets whose sketches are at least as wide, and these folded to that width.
+        self.folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width in np.unique(self.widths).tolist():
+            rows = np.flatnonzero(self.widths >= width)
+            both = [np.bitwise_xor.reduce(sketches[i].reshape(-1, width), axis=0) for i in rows.tolist()]
+            self.folded[width] = rows, np.stack(both).view(np.uint64)
+
+    def close_to(self, i: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sets of other roots that may link to the ``i``-th by their sketches, and how far apart those are."""
+        found = []
+        for width, (rows, sketches) in self.folded.items():
+            if width > self.widths[i]:
+                continue
+            own = sketches[np.searchsorted(rows, i)]
+            if width < self.widths[i]:  # wider ones are compared at a greater width
+                narrow = self.widths[rows] == width
+                rows, sketches = rows[narrow], sketches[narrow]
+            # Sets differ in at least as many elements as their sizes do.
+            apart = np.maximum(np.bitwise_count(sketches ^ own).sum(1, dtype=np.int64), abs(self.sizes[rows] - self.sizes[i]))
+            most = (100 - percent) * (self.sizes[rows] + self.sizes[i]) // (100 + percent)
+            close = (apart <= most) & (self.roots[rows] != self.roots[i])
+            found.append((rows[close], apart[close]))
+        rows, apart = (np.concatenate(x) for x in zip(*found, strict=True))
+        return rows, apart
 
 
 def strays(roots: np.ndarray) -> np.ndarray:
@@ -242,10 +271,12 @@ def spanning_links(sets: list[np.ndarray], percent: int, roots: list[int] | None
         return i
 
     links = []
-    sizes = np.array([len(s) for s in sets])
-    sketches = np.stack([sketch(s.view(np.uint64)) for s in sets]).view(np.uint64)
-    for i in strays(known).tolist():
-        close, apart = close_to(i, sketches, sizes, known, percent)
+    apart_from = strays(known).tolist()
+    if not apart_from:
+        return links
+    sketches = Sketches([sketch(s.view(np.uint64)) for s in sets], np.array([len(s) for s in sets]), known)
+    for i in apart_from:
+        close, apart = sketches.close_to(i, percent)
         for j in close[np.argsort(apart, kind="stable")].tolist():
             if top(i) != top(j) and similar(sets[i], sets[j], percent):
                 root[top(i)] = top(j)
@@ -311,12 +342,12 @@ def _partnered(percent: int):
         waiting: list[pa.RecordBatch] = []
 
         def passed(group: pa.RecordBatch) -> pa.RecordBatch:
-            sizes = group.column("n_shingles").to_numpy()
-            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
             roots = group.column("root").to_numpy()
-            partnered = np.zeros(len(sizes), bool)
-            for i in strays(roots):
-                close, _ = close_to(i, sketches, sizes, roots, percent)
+            found = [np.frombuffer(s, np.uint8) for s in group.column("sketch").to_pylist()]
+            sketches = Sketches(found, group.column("n_shingles").to_numpy(), roots)
+            partnered = np.zeros(len(roots), bool)
+            for i in strays(roots).tolist():
+                close, _ = sketches.close_to(i, percent)
                 partnered[close] = True
                 partnered[i] |= len(close) > 0
             return group.select(["hub", "node", "root"]).filter(pa.array(partnered))
